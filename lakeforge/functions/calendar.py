@@ -28,3 +28,9 @@ def month_name_fr(d: Column) -> Column:
 
 def day_name_fr(d: Column) -> Column:
     return F.element_at(F.array(*[F.lit(n) for n in DAY_NAMES_FR]), iso_weekday(d))
+
+
+def timestamp_ntz(value) -> Column:
+    """A literal ``timestamp_ntz`` from a ``datetime`` or ``'yyyy-MM-dd HH:mm:ss'`` text."""
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")
