@@ -96,3 +96,11 @@ def landing_completeness(spark: SparkSession, root: str, day: dt.date = DEFAULT_
         "table_name", F.lit(day).alias("day"),
         F.coalesce(F.col("file_count"), F.lit(0)).cast("long").alias("file_count"),
         (F.coalesce(F.col("file_count"), F.lit(0)) > 0).alias("complete"))
+
+
+def dated_csv_export_job(spark: SparkSession, root: str) -> DataFrame:
+    """Exports the eight media tables under a fresh run folder; returns the summary."""
+    from lakeforge.session import run_dir
+    from lakeforge.sources.tables import read_table
+    tables = {t: read_table(spark, root, t) for t in MEDIA_TABLES}
+    return export_snapshot(spark, tables, run_dir(spark, "export"), DEFAULT_DAY)

@@ -32,7 +32,7 @@ def snapshot_path(root: str, table: str, day: dt.date) -> str:
     return f"{root.rstrip('/')}/{table}/{day.isoformat()}"
 
 
-def _for_csv(df: DataFrame) -> DataFrame:
+def for_csv(df: DataFrame) -> DataFrame:
     """Nested columns become JSON text; everything else is written as is."""
     cols = []
     for f in df.schema.fields:
@@ -53,7 +53,7 @@ def csv_dated_export(df: DataFrame, root: str, table: str, day: dt.date,
     if df.isEmpty():
         return 0, False
     obs = Observation(f"export_{table}")
-    out = _for_csv(df).observe(obs, F.count(F.lit(1)).alias("rows"))
+    out = for_csv(df).observe(obs, F.count(F.lit(1)).alias("rows"))
     if files:
         out = out.repartition(files)
     out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(snapshot_path(root, table, day))
