@@ -74,9 +74,9 @@ def active_users(users_stg: DataFrame, as_of=AS_OF_TS, days: int = 30) -> DataFr
 
 
 def plan_distribution(users_stg: DataFrame) -> DataFrame:
-    """Accounts and share per plan; the total is a window over the few plan rows."""
+    """Accounts and share per plan; the total is a scalar subquery over the accounts."""
     per_plan = users_stg.groupBy("subscription_plan").agg(F.count(F.lit(1)).alias("count"))
-    total = F.sum("count").over(Window.partitionBy())
+    total = users_stg.select(F.count(F.lit(1))).scalar()
     return per_plan.select("subscription_plan", "count",
                            div_half_up(F.col("count") * 100, total, 1).alias("percentage")) \
         .orderBy(F.col("count").desc(), F.col("subscription_plan").asc_nulls_last())
