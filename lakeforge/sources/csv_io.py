@@ -20,11 +20,14 @@ from pyspark.sql.types import (ArrayType, BooleanType, DateType, DecimalType, In
 
 TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 CORRUPT = "_corrupt_record"
+# A quoted empty field reads as this marker, so it stays apart from NULL (an
+# unquoted empty field); the conversion turns it back into "".
+EMPTY_MARK = "\u0001"
 WRITE_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
                  "emptyValue": '""', "timestampNTZFormat": TS_FORMAT, "dateFormat": "yyyy-MM-dd",
                  "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
-                "nullValue": "", "emptyValue": "", "mode": "PERMISSIVE",
+                "nullValue": "", "emptyValue": EMPTY_MARK, "mode": "PERMISSIVE",
                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
@@ -60,7 +63,8 @@ def csv_dated_export(df: DataFrame, root: str, table: str, day: dt.date,
     return int(obs.get["rows"]), True
 
 
-def _strings(schema: StructType, corrupt: bool) -> StructType:
+def text_schema(schema: StructType, corrupt: bool = False) -> StructType:
+    """The same columns, all as text (plus the corrupt-record column if asked)."""
     fields = [StructField(f.name, StringType(), True) for f in schema.fields]
     if corrupt:
         fields.append(StructField(CORRUPT, StringType(), True))
@@ -70,7 +74,7 @@ def _strings(schema: StructType, corrupt: bool) -> StructType:
 def read_csv_text(spark: SparkSession, path: str, schema: StructType,
                   corrupt: bool = False) -> DataFrame:
     """Fields as text, bound by position (the header is skipped)."""
-    reader = spark.read.schema(_strings(schema, corrupt)).options(**READ_OPTIONS)
+    reader = spark.read.schema(text_schema(schema, corrupt)).options(**READ_OPTIONS)
     if corrupt:
         reader = reader.option("columnNameOfCorruptRecord", CORRUPT)
     return reader.csv(path)
@@ -82,6 +86,7 @@ def convert(text: Column, data_type) -> Column:
     Integers accept an integral decimal such as ``12.0`` but not ``12.5``.
     Arrays parse from JSON, single quotes allowed.
     """
+    text = F.when(text == EMPTY_MARK, F.lit("")).otherwise(text)
     if isinstance(data_type, (IntegerType, LongType)):
         num = text.try_cast("decimal(38,6)")
         integral = num == F.floor(num)
@@ -117,7 +122,7 @@ def csv_tolerant_load(spark: SparkSession, path: str, schema: StructType, table:
     raw = read_csv_text(spark, path, declared, corrupt=True).withColumn(
         "_file", F.col("_metadata.file_path"))
     typed = typed_columns(raw, declared)
-    failed = [F.col(f.name).isNotNull() & (F.col(f.name) != "") & conv.isNull()
+    failed = [F.col(f.name).isNotNull() & ~F.col(f.name).isin("", EMPTY_MARK) & conv.isNull()
               for f, conv in zip(fields, typed) if not isinstance(f.dataType, StringType)]
     bad = F.col(CORRUPT).isNotNull()
     for cond in failed:

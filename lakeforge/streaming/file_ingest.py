@@ -11,18 +11,18 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from lakeforge.sources.csv_io import READ_OPTIONS, TS_FORMAT
+from lakeforge.sources.csv_io import READ_OPTIONS, text_schema, typed_columns
 
 
 def incremental_file_ingest(spark: SparkSession, landing_glob: str, target: str,
                             schema: StructType, checkpoint: str,
                             max_files_per_trigger: int | None = None) -> None:
     """Load every CSV file under ``landing_glob`` not loaded yet, then stop."""
-    reader = (spark.readStream.format("csv").schema(schema).options(**READ_OPTIONS)
-              .option("timestampNTZFormat", TS_FORMAT))
+    reader = spark.readStream.format("csv").schema(text_schema(schema)).options(**READ_OPTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.load(landing_glob).select(*[f.name for f in schema.fields])
+    raw = reader.load(landing_glob)
+    stream = raw.select(*typed_columns(raw, schema))
     query = (stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
              .outputMode("append").trigger(availableNow=True).start(target))
     query.awaitTermination()
