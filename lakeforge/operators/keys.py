@@ -9,7 +9,9 @@ the offsets added to the position of a row inside its range.  The work is
 spread over all ranges and only one row per range reaches the driver.
 
 Rows that tie on the whole order get consecutive numbers in an arbitrary
-order, so callers pass a total order unless tied rows are identical.
+order, so callers pass a total order unless tied rows are identical.  The
+range split also orders by a hash of the whole row, so many distinct rows
+sharing one order value spread over several ranges instead of one.
 """
 
 from __future__ import annotations
@@ -55,7 +57,7 @@ def number_rows(df: DataFrame, order_by: list[Column | str], name: str,
     grand_totals = grand_totals or {}
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [_sort_order(c) for c in order_by]
+    order = [_sort_order(c) for c in order_by] + [F.xxhash64(*df.columns).asc()]
     ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     fixed = reliable_checkpoint(ranged)
     fixed = fixed.withColumn("_pid", F.spark_partition_id()).withColumn(

@@ -89,9 +89,13 @@ def source_duplicate_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def source_orphan_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    return Q.union_all([Q.check_relationships(tables[c], fk, tables[p], pk, f"{c}.{fk}",
-                                              f"{p}.{pk}")
-                        for c, fk, p, pk in RELATIONSHIPS])
+    rels = [(f"{c}.{fk}", tables[c], fk, f"{p}.{pk}", tables[p], pk) for c, fk, p, pk in RELATIONSHIPS]
+    parent_of = {f"{c}.{fk}": f"{p}.{pk}" for c, fk, p, pk in RELATIONSHIPS}
+    parent = F.element_at(F.create_map(*[x for k, v in parent_of.items()
+                                         for x in (F.lit(k), F.lit(v))]), F.col("relationship"))
+    return Q.orphans_by_relationship(rels).select(
+        F.col("relationship").alias("child"), parent.alias("parent"), "orphan_rows",
+        "orphan_values")
 
 
 def source_enum_violations(tables: dict[str, DataFrame]) -> DataFrame:
@@ -137,40 +141,42 @@ def dataset_census(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def quality_report(tables: dict[str, DataFrame], models: dict[str, DataFrame]) -> DataFrame:
-    """Failures per declared data test; a failing test is reported, never raised."""
-    parts = []
-
-    def test(kind: str, table: str, column: str, failures: DataFrame):
-        parts.append(failures.select(F.lit(kind).alias("test_type"),
-                                     F.lit(table).alias("table_name"),
-                                     F.lit(column).alias("column_name"),
-                                     F.col("failures").cast("long").alias("failures")))
+    """Failures per declared data test; a failing test is reported, never raised.
 
-    def not_null(df, table, column):
-        test("not_null", table, column, df.agg(F.count_if(F.col(column).isNull()).alias("failures")))
-
-    for t in MEDIA_TABLES:
-        test("unique", t, "id", Q.duplicate_value_count(tables[t], "id"))
-        not_null(tables[t], t, "id")
+    NULL tests run as one aggregate per table; all uniqueness tests share one
+    shuffle and all relationship tests another.
+    """
+    not_null = {t: ["id"] for t in MEDIA_TABLES}
     for t, c in [("viewing_sessions", "user_id"), ("viewing_sessions", "content_id"),
                  ("ratings", "user_id"), ("ratings", "content_id"),
                  ("subscription_events", "user_id"), ("episodes", "tv_show_id")]:
-        not_null(tables[t], t, c)
-    for c, fk, p, pk in RELATIONSHIPS:
-        rel = Q.check_relationships(tables[c], fk, tables[p], pk, c, p)
-        test("relationships", c, fk, rel.select(F.col("orphan_rows").alias("failures")))
-    for m, c in [("mart_user_engagement", "engagement_date"),
-                 ("mart_user_engagement", "daily_active_users"),
-                 ("mart_content_performance", "content_id"),
-                 ("mart_content_performance", "watch_time_rank"),
-                 ("mart_subscription_analytics", "user_id"),
-                 ("mart_subscription_analytics", "event_type"),
-                 ("mart_subscription_analytics", "event_date")]:
-        not_null(models[m], m, c)
-    for m, c in [("dim_users", "user_key"), ("dim_content", "content_key")]:
-        test("unique", m, c, Q.duplicate_value_count(models[m], c))
-        not_null(models[m], m, c)
-    report = Q.union_all(parts)
+        not_null[t].append(c)
+    model_not_null = {"mart_user_engagement": ["engagement_date", "daily_active_users"],
+                      "mart_content_performance": ["content_id", "watch_time_rank"],
+                      "mart_subscription_analytics": ["user_id", "event_type", "event_date"],
+                      "dim_users": ["user_key"], "dim_content": ["content_key"]}
+    frames = {**tables, **models}
+    parts = []
+    for name, cols in list(not_null.items()) + list(model_not_null.items()):
+        parts.append(Q.null_counts(frames[name], cols).select(
+            F.lit("not_null").alias("test_type"), F.lit(name).alias("table_name"),
+            F.col("column").alias("column_name"), "failures"))
+    unique = [(t, tables[t], "id") for t in MEDIA_TABLES] + [
+        ("dim_users", models["dim_users"], "user_key"),
+        ("dim_content", models["dim_content"], "content_key")]
+    column_of = {n: c for n, _, c in unique}
+    dup = Q.duplicates_by_table(unique)
+    parts.append(dup.select(F.lit("unique").alias("test_type"), F.col("name").alias("table_name"),
+                            F.element_at(F.create_map(*[x for n, c in column_of.items()
+                                                        for x in (F.lit(n), F.lit(c))]),
+                                         F.col("name")).alias("column_name"), "failures"))
+    rels = [(f"{c}.{fk}", tables[c], fk, p, tables[p], pk) for c, fk, p, pk in RELATIONSHIPS]
+    orphans = Q.orphans_by_relationship(rels)
+    parts.append(orphans.select(F.lit("relationships").alias("test_type"),
+                                F.split("relationship", r"\.").getItem(0).alias("table_name"),
+                                F.split("relationship", r"\.").getItem(1).alias("column_name"),
+                                F.col("orphan_rows").alias("failures")))
+    report = Q.union_all(parts).withColumn("failures", F.col("failures").cast("long"))
     return report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
 
