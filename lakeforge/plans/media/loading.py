@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from lakeforge.operators.combine import labelled_counts
 from lakeforge.operators.dedup import latest_per_key
+from lakeforge.operators.relations import (delete_cascade, delete_set_null, purge_invalid_rows,
+                                           removed_keys)
 from lakeforge.plans.media.staging import USER_COLUMNS, latest_user_rows, stg_users
 from lakeforge.session import run_dir
 from lakeforge.sources.partitions import write_partitioned
@@ -33,8 +35,7 @@ def load_date() -> F.Column:
 
 def clean_rows(rows: DataFrame) -> DataFrame:
     """Non-positive durations removed (NULL stays); identical rows kept once."""
-    kept = rows.where(F.col("duration_seconds").isNull() | (F.col("duration_seconds") > 0))
-    return kept.dropDuplicates()
+    return purge_invalid_rows(rows, F.col("duration_seconds") <= 0).dropDuplicates()
 
 
 def cleanup_day(sessions: DataFrame, day: dt.date) -> DataFrame:
@@ -116,32 +117,27 @@ def deleted_user_ids(users: DataFrame) -> DataFrame:
         F.col("user_id").alias("_deleted"))
 
 
-def without_users(df: DataFrame, deleted: DataFrame, column: str = "user_id") -> DataFrame:
-    return df.join(deleted, df[column] == deleted["_deleted"], "left_anti")
-
-
 def user_delete_cascade(tables: dict[str, DataFrame], deleted: DataFrame) -> dict[str, DataFrame]:
-    """Tables after removing deleted users and, level by level, their dependants."""
-    users = tables["users"].join(deleted, F.col("id") == F.col("_deleted"), "left_anti")
-    sessions = without_users(tables["viewing_sessions"], deleted)
-    removed_ids = tables["viewing_sessions"].join(
-        deleted, F.col("user_id") == F.col("_deleted"), "left_semi").select(
-        F.col("id").alias("_sid")).distinct()
-    gone = removed_ids.join(sessions.select(F.col("id").alias("_sid")), "_sid", "left_anti")
-    views = without_users(tables["episode_viewing"], deleted)
-    views = views.join(gone, views["viewing_session_id"] == gone["_sid"], "left_anti")
+    """Tables after removing deleted users and, level by level, their dependants.
+
+    Level 1: rows of users and of the four tables that reference a user.
+    Level 2: episode views of a removed session, unless a remaining session
+    still has that id.
+    """
+    users = delete_cascade(tables["users"], deleted, "id")
+    sessions = delete_cascade(tables["viewing_sessions"], deleted, "user_id")
+    gone_sessions = removed_keys(tables["viewing_sessions"], sessions, "id")
+    views = delete_cascade(tables["episode_viewing"], deleted, "user_id")
+    views = delete_cascade(views, gone_sessions, "viewing_session_id")
     return {"users": users, "viewing_sessions": sessions,
-            "ratings": without_users(tables["ratings"], deleted),
-            "subscription_events": without_users(tables["subscription_events"], deleted),
+            "ratings": delete_cascade(tables["ratings"], deleted, "user_id"),
+            "subscription_events": delete_cascade(tables["subscription_events"], deleted,
+                                                  "user_id"),
             "episode_viewing": views}
 
 
 def user_delete_set_null(queries: DataFrame, deleted: DataFrame) -> DataFrame:
-    ids = deleted.distinct()
-    marked = queries.join(ids, queries["user_id"] == ids["_deleted"], "left")
-    return marked.select(*[F.when(F.col("_deleted").isNotNull(), F.lit(None).cast("bigint"))
-                           .otherwise(F.col("user_id")).alias("user_id") if c == "user_id"
-                           else F.col(c) for c in queries.columns])
+    return delete_set_null(queries, deleted, "user_id")
 
 
 # --- (spark, root) entry points ------------------------------------------------

@@ -22,11 +22,14 @@ from lakeforge.functions.calendar import date_key, day_name_fr, iso_weekday, mon
 from lakeforge.operators.dedup import latest_per_key
 from lakeforge.operators.keys import surrogate_keys
 from lakeforge.operators.lookup import dimension_lookup
+from lakeforge.operators.relations import conform_schema
 from lakeforge.sources.tables import read_table
 
 CALENDAR_START = dt.date(2022, 1, 1)
 CALENDAR_DAYS = 1096
 CUSTOMER_ATTRIBUTES = ["nom", "prenom", "email", "ville", "segment"]
+FACT_SCHEMA = ("id_vente bigint, id_client_dim bigint, id_produit_dim bigint, id_date_dim int, "
+               "quantite int, prix_unitaire decimal(10,2), montant_total decimal(12,2)")
 
 
 def latest_customer_state(extracts: DataFrame) -> DataFrame:
@@ -106,8 +109,7 @@ def fact_sales(lines: DataFrame, orders: DataFrame, customers: DataFrame,
         F.col("id_date_dim").cast("int"), "quantite", "prix_unitaire",
         line_amount().alias("montant_total"))
     numbered = surrogate_keys(facts, ["id_ligne"], "id_vente")
-    return numbered.select("id_vente", "id_client_dim", "id_produit_dim", "id_date_dim",
-                           "quantite", "prix_unitaire", "montant_total")
+    return conform_schema(numbered, FACT_SCHEMA)
 
 
 class RetailStar:

@@ -50,3 +50,20 @@ def test_revenue_reconciles_between_source_and_fact(spark, sf001):
         {"chiffre_affaires": "sum"}).first()[0]
     missing = s.fact_sales.where("id_client_dim is null").agg({"montant_total": "sum"}).first()[0]
     assert fact_total == by_city + (missing or 0)
+
+
+def test_date_coverage_rows(spark, sf001):
+    rows = dict(reports.date_coverage_job(spark, sf001).collect())
+    assert set(rows) == {"Min Date", "Max Date"} and rows["Min Date"] <= rows["Max Date"]
+
+
+def test_collation_groups_case_and_accents(spark):
+    from decimal import Decimal
+    fact = spark.createDataFrame(
+        [(1, 1, Decimal("1.00"), 1, Decimal("1.00")), (2, 2, Decimal("2.00"), 1, Decimal("2.00"))],
+        "id_produit_dim long, id_vente long, montant_total decimal(12,2), quantite int, "
+        "prix_unitaire decimal(10,2)")
+    products = spark.createDataFrame([(1, "Électro"), (2, "electro")],
+                                     "id_produit_dim long, categorie string")
+    assert reports.revenue_by_category(fact, products).count() == 2
+    assert reports.revenue_by_category(fact, products, "UNICODE_CI_AI").count() == 1
