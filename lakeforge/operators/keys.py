@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,8 +59,13 @@ def number_rows(df: DataFrame, order_by: list[Column | str], name: str,
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [_sort_order(c) for c in order_by] + [F.xxhash64(*df.columns).asc()]
-    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    fixed = reliable_checkpoint(ranged)
+    # Range sampling and the shuffle both read the input: keep it for the two passes.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ranged = source.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+        fixed = reliable_checkpoint(ranged)
+    finally:
+        source.unpersist()
     fixed = fixed.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
     sums = {**{f"_r{i}": c for i, c in enumerate(running.values())},

@@ -59,54 +59,6 @@ def check_relationships(child: DataFrame, fk: str, parent: DataFrame, pk: str,
         "orphan_rows", "orphan_values")
 
 
-def orphans_by_relationship(relationships: list[tuple[str, DataFrame, str, str, DataFrame, str]]
-                            ) -> DataFrame:
-    """Orphan rows and values of many relationships with one shared shuffle.
-
-    Each relationship is ``(name, child, fk, parent_name, parent, pk)`` with
-    integer keys.  Child keys of all relationships are tagged and counted
-    per (relationship, value) -- a partial aggregate, so hot values collapse
-    map-side -- then anti-joined, in one join, with the tagged parent keys.
-    Returns ``(relationship, orphan_rows, orphan_values)`` for every name.
-    """
-    children = union_all([
-        child.where(F.col(fk).isNotNull()).select(
-            F.lit(name).alias("_rel"), F.lit(pname).alias("_parent"),
-            F.col(fk).cast("long").alias("_v"))
-        for name, child, fk, pname, _, _ in relationships])
-    seen_parents = {}
-    for _, _, _, pname, parent, pk in relationships:
-        seen_parents.setdefault(pname, parent.select(F.lit(pname).alias("_parent"),
-                                                     F.col(pk).cast("long").alias("_v")))
-    parents = union_all(list(seen_parents.values())).distinct()
-    per_value = children.groupBy("_rel", "_parent", "_v").agg(F.count(F.lit(1)).alias("_n"))
-    orphans = per_value.join(parents, ["_parent", "_v"], "left_anti")
-    found = orphans.groupBy("_rel").agg(F.sum("_n").cast("long").alias("orphan_rows"),
-                                        F.count(F.lit(1)).alias("orphan_values"))
-    names = [r[0] for r in relationships]
-    spark = relationships[0][1].sparkSession
-    expected = spark.createDataFrame([(n,) for n in names], "_rel string")
-    return expected.join(found, "_rel", "left").select(
-        F.col("_rel").alias("relationship"),
-        F.coalesce("orphan_rows", F.lit(0)).cast("long").alias("orphan_rows"),
-        F.coalesce("orphan_values", F.lit(0)).cast("long").alias("orphan_values"))
-
-
-def duplicates_by_table(keys: list[tuple[str, DataFrame, str]]) -> DataFrame:
-    """Distinct non-NULL values held by several rows, for many (name, df, column) at once.
-
-    Returns ``(name, failures)`` for every name, 0 included.
-    """
-    tagged = union_all([df.where(F.col(c).isNotNull()).select(
-        F.lit(name).alias("_name"), F.col(c).cast("string").alias("_v")) for name, df, c in keys])
-    dup = tagged.groupBy("_name", "_v").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    found = dup.groupBy("_name").agg(F.count(F.lit(1)).alias("failures"))
-    spark = keys[0][1].sparkSession
-    expected = spark.createDataFrame([(n,) for n, _, _ in keys], "_name string")
-    return expected.join(found, "_name", "left").select(
-        F.col("_name").alias("name"), F.coalesce("failures", F.lit(0)).cast("long").alias("failures"))
-
-
 def null_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     """``(column, failures)`` NULL counts of several columns in one pass."""
     counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])

@@ -89,13 +89,9 @@ def source_duplicate_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def source_orphan_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    rels = [(f"{c}.{fk}", tables[c], fk, f"{p}.{pk}", tables[p], pk) for c, fk, p, pk in RELATIONSHIPS]
-    parent_of = {f"{c}.{fk}": f"{p}.{pk}" for c, fk, p, pk in RELATIONSHIPS}
-    parent = F.element_at(F.create_map(*[x for k, v in parent_of.items()
-                                         for x in (F.lit(k), F.lit(v))]), F.col("relationship"))
-    return Q.orphans_by_relationship(rels).select(
-        F.col("relationship").alias("child"), parent.alias("parent"), "orphan_rows",
-        "orphan_values")
+    return Q.union_all([Q.check_relationships(tables[c], fk, tables[p], pk, f"{c}.{fk}",
+                                              f"{p}.{pk}")
+                        for c, fk, p, pk in RELATIONSHIPS])
 
 
 def source_enum_violations(tables: dict[str, DataFrame]) -> DataFrame:
@@ -143,8 +139,8 @@ def dataset_census(tables: dict[str, DataFrame]) -> DataFrame:
 def quality_report(tables: dict[str, DataFrame], models: dict[str, DataFrame]) -> DataFrame:
     """Failures per declared data test; a failing test is reported, never raised.
 
-    NULL tests run as one aggregate per table; all uniqueness tests share one
-    shuffle and all relationship tests another.
+    NULL tests run as one aggregate per table; each key test aggregates by
+    key before its anti-join.
     """
     not_null = {t: ["id"] for t in MEDIA_TABLES}
     for t, c in [("viewing_sessions", "user_id"), ("viewing_sessions", "content_id"),
@@ -164,17 +160,14 @@ def quality_report(tables: dict[str, DataFrame], models: dict[str, DataFrame]) -
     unique = [(t, tables[t], "id") for t in MEDIA_TABLES] + [
         ("dim_users", models["dim_users"], "user_key"),
         ("dim_content", models["dim_content"], "content_key")]
-    column_of = {n: c for n, _, c in unique}
-    dup = Q.duplicates_by_table(unique)
-    parts.append(dup.select(F.lit("unique").alias("test_type"), F.col("name").alias("table_name"),
-                            F.element_at(F.create_map(*[x for n, c in column_of.items()
-                                                        for x in (F.lit(n), F.lit(c))]),
-                                         F.col("name")).alias("column_name"), "failures"))
-    rels = [(f"{c}.{fk}", tables[c], fk, p, tables[p], pk) for c, fk, p, pk in RELATIONSHIPS]
-    orphans = Q.orphans_by_relationship(rels)
-    parts.append(orphans.select(F.lit("relationships").alias("test_type"),
-                                F.split("relationship", r"\.").getItem(0).alias("table_name"),
-                                F.split("relationship", r"\.").getItem(1).alias("column_name"),
+    for name, df, column in unique:
+        parts.append(Q.duplicate_value_count(df, column).select(
+            F.lit("unique").alias("test_type"), F.lit(name).alias("table_name"),
+            F.lit(column).alias("column_name"), "failures"))
+    for c, fk, p, pk in RELATIONSHIPS:
+        rel = Q.check_relationships(tables[c], fk, tables[p], pk, c, p)
+        parts.append(rel.select(F.lit("relationships").alias("test_type"),
+                                F.lit(c).alias("table_name"), F.lit(fk).alias("column_name"),
                                 F.col("orphan_rows").alias("failures")))
     report = Q.union_all(parts).withColumn("failures", F.col("failures").cast("long"))
     return report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
