@@ -75,10 +75,6 @@ def range_rules() -> dict[str, dict]:
         "ratings": {"rating_value": ("rating", _between("rating", 1, 5))},
         "users": {"country_length": ("country", F.char_length("country") > 3)},
     }
-RULE_ORDER = ["release_year", "content_duration", "session_duration", "content_score",
-              "episode_score", "session_completion", "episode_completion", "rating_value",
-              "country_length"]
-
 
 def source_not_null_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return Q.union_all([Q.check_not_null(tables[t], cols, t) for t, cols in REQUIRED.items()])

@@ -28,12 +28,13 @@ def layer_scan(spark: SparkSession, root: str, layer: str, name: str,
 
 
 def materialize(df: DataFrame, namespace: str, name: str, kind: str = "table",
-                location: str | None = None) -> DataFrame:
+                location: str | None = None, database_location: str | None = None) -> DataFrame:
     """Publish ``df`` as a temporary view or as a table in a catalog database.
 
     ``kind='view'`` registers ``<namespace>_<name>`` as a temporary view (a
     lazy model).  ``kind='table'`` creates the database when missing and
-    rebuilds the table in full; with ``location`` the table's files go there.
+    rebuilds the table in full; with ``location`` the table's files go there, and
+    ``database_location`` places a newly created database.
     Returns the published DataFrame.
     """
     spark = df.sparkSession
@@ -41,7 +42,8 @@ def materialize(df: DataFrame, namespace: str, name: str, kind: str = "table",
         view = f"{namespace}_{name}"
         df.createOrReplaceTempView(view)
         return spark.table(view)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+    where = f" LOCATION '{database_location}'" if database_location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}{where}")
     writer = df.write.mode("overwrite").format("parquet")
     if location:
         writer = writer.option("path", location)

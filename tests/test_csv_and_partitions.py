@@ -110,3 +110,27 @@ def test_partition_reload_replaces_one_day(spark, sf001, scratch):
     partition_reload(day_rows.limit(0), target, "load_date", day)
     assert partition_count(spark, target, "load_date", day).first().row_count == 0
     assert spark.read.parquet(target).where(F.col("load_date") != day).count() == others_before
+
+
+def test_pattern_load_keeps_matching_files(spark, sf0001, scratch):
+    from lakeforge.sources.csv_io import csv_pattern_load
+    ratings = read_table(spark, sf0001, "ratings")
+    csv_dated_export(ratings, scratch, "ratings", DAY, files=2)
+    folder = f"{scratch}/ratings/{DAY.isoformat()}"
+    names = sorted(n for n in os.listdir(folder) if n.startswith("part-"))
+    os.rename(f"{folder}/{names[0]}", f"{folder}/other-{names[0]}")
+    every = csv_pattern_load(spark, scratch, "ratings", DAY, r".*\.csv$", media_schema("ratings"))
+    parts = csv_pattern_load(spark, scratch, "ratings", DAY, r"^part-.*\.csv$", media_schema("ratings"))
+    assert every.count() == ratings.count()
+    assert 0 < parts.count() < every.count()
+
+
+def test_materialize_view_and_table(spark, sf0001, scratch):
+    from lakeforge.sources.layers import materialize
+    df = read_table(spark, sf0001, "content").select("id", "title")
+    view = materialize(df, "staging", "content_titles", kind="view")
+    assert view.count() == df.count()
+    table = materialize(df, "lakeforge_test_marts", "content_titles", kind="table",
+                        location=f"{scratch}/marts/content_titles",
+                        database_location=f"{scratch}/marts")
+    assert table.count() == df.count() and os.path.exists(f"{scratch}/marts/content_titles")
