@@ -47,10 +47,10 @@ def split_snapshot(snapshot: DataFrame, keys: list[str],
     """
     group = keys + ([date_col] if date_col else [])
     distinct = snapshot.dropDuplicates()
-    w = Window.partitionBy(*group)
-    counted = distinct.withColumn("_rows", F.count(F.lit(1)).over(w))
-    accepted = counted.where(F.col("_rows") == 1).drop("_rows")
-    rejected = counted.where(F.col("_rows") > 1).select(*group).distinct()
+    # Rows per key, counted with a partial aggregate, then joined back.
+    counts = distinct.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"))
+    rejected = counts.where(F.col("_rows") > 1).select(*group)
+    accepted = distinct.join(counts.where(F.col("_rows") == 1).select(*group), group, "left_semi")
     return accepted, rejected
 
 
