@@ -9,10 +9,10 @@ queries on the same source:
 * per-day sums and counts are kept in complete mode and rewritten whole
   after each batch (one row per day).
 
-``dedup_stream`` appends each session id once, the first-loaded copy.
-Inside a micro-batch the earliest copy per id is chosen; ids already in
-the target are skipped.  Each batch writes its own ``batch_id`` partition
-by overwrite, so a batch replayed after a failure replaces itself.
+``dedup_stream`` appends each session id once, the first-loaded copy.  The
+earliest copy per id and the time the id was first seen live in the state
+store; each batch writes only the ids it saw first, into its own
+``batch_id`` partition by overwrite, so a replayed batch replaces itself.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeforge.operators.dedup import latest_per_key
 
 
 def _source(spark: SparkSession, source: str, schema: StructType, fmt: str) -> DataFrame:
@@ -73,23 +72,38 @@ def first_copy_order(columns: list[str]) -> list:
     return [F.col("_loaded_at").asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in rest]
 
 
+def _first_copy_key(columns: list[str]) -> F.Column:
+    """A struct whose natural order is :func:`first_copy_order` (NULLs last)."""
+    rest = [c for c in columns if c not in ("id",)]
+    fields = []
+    for c in rest:
+        fields += [F.col(c).isNull().alias(f"{c}_missing"), F.col(c).alias(c)]
+    return F.struct(*fields)
+
+
 def dedup_stream(spark: SparkSession, source: str, schema: StructType, target: str,
                  checkpoint: str, fmt: str = "parquet") -> None:
-    """Append each new session id once to ``target`` (partitioned by batch id)."""
+    """Append each new session id once to ``target`` (partitioned by batch id).
+
+    A streaming aggregate per id keeps, in the state store, the earliest copy
+    and the first and last batch time the id was seen.  In update mode a
+    batch emits every id it touched; only ids first seen in that batch are
+    written.  A replayed batch restores the same state version and rewrites
+    its own partition.
+    """
     columns = [f.name for f in schema.fields]
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    # current_timestamp() is the micro-batch's own time in a streaming query.
+    stream = _source(spark, source, schema, fmt).withColumn("_batch_time", F.current_timestamp())
+    per_id = stream.groupBy("id").agg(
+        F.min_by(F.struct(*columns), _first_copy_key(columns)).alias("row"),
+        F.min("_batch_time").alias("first_seen"), F.max("_batch_time").alias("last_seen"))
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        best = latest_per_key(batch, ["id"], first_copy_order(columns))
-        path = jvm.org.apache.hadoop.fs.Path(target)
-        if path.getFileSystem(conf).exists(path):
-            seen = spark.read.parquet(target).where(F.col("batch_id") != batch_id).select("id")
-            best = best.join(seen, "id", "left_anti")
-        (best.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+        new = batch.where(F.col("first_seen") == F.col("last_seen")).select("row.*")
+        (new.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(target))
 
-    query = (_source(spark, source, schema, fmt).writeStream.foreachBatch(append_new)
+    query = (per_id.writeStream.outputMode("update").foreachBatch(append_new)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
