@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeforge.operators.combine import labelled_counts
 from lakeforge.plans.media import jobs as media
-from lakeforge.plans.media.loading import cleanup_day
+from lakeforge.plans.media.loading import clean_rows
 from lakeforge.plans.media.quality import quality_report, warehouse_models
 from lakeforge.plans.retail import star
 from lakeforge.plans.retail.reports import fact_null_key_audit
@@ -65,9 +65,13 @@ def media_daily_refresh(spark: SparkSession, root: str, out_root: str,
     load_ts = load_ts or dt.datetime.combine(day, dt.time(2, 0))
     as_of = day + dt.timedelta(days=1)
     tables = {t: read_table(spark, root, t) for t in MEDIA_TABLES}
-    cleaned = cleanup_day(tables["viewing_sessions"], day)
-    cleaned.write.mode("overwrite").parquet(f"{out_root}/raw/viewing_sessions")
-    tables["viewing_sessions"] = spark.read.parquet(f"{out_root}/raw/viewing_sessions")
+    # Only the load day is rewritten; the other days are read in place.
+    sessions = tables["viewing_sessions"]
+    on_day = F.to_date("_loaded_at") == F.lit(day)
+    clean_rows(sessions.where(on_day)).write.mode("overwrite").parquet(
+        f"{out_root}/staging/viewing_sessions_{day.isoformat()}")
+    tables["viewing_sessions"] = sessions.where(~on_day | F.col("_loaded_at").isNull()).unionByName(
+        spark.read.parquet(f"{out_root}/staging/viewing_sessions_{day.isoformat()}"))
     w = media.MediaWarehouse(spark, root, load_ts=load_ts, as_of=as_of, tables=tables)
     published = []
     for name in media.STAGING:
