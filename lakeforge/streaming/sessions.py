@@ -58,7 +58,7 @@ def daily_engagement_result(spark: SparkSession, out: str) -> DataFrame:
     viewers = spark.read.parquet(f"{out}/viewer_days").groupBy("viewing_date").agg(
         F.count(F.lit(1)).alias("daily_active_users"))
     totals = spark.read.parquet(f"{out}/day_totals")
-    mean = (F.col("completion_sum") / F.col("completion_count")).cast("decimal(9,6)")
+    mean = F.try_divide(F.col("completion_sum"), F.col("completion_count")).cast("decimal(9,6)")
     return totals.join(viewers, "viewing_date", "left").select(
         "viewing_date",
         F.coalesce(F.col("daily_active_users"), F.lit(0)).cast("long").alias("daily_active_users"),
