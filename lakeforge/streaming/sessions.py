@@ -74,7 +74,7 @@ def first_copy_order(columns: list[str]) -> list:
 
 def _first_copy_key(columns: list[str]) -> F.Column:
     """A struct whose natural order is :func:`first_copy_order` (NULLs last)."""
-    rest = [c for c in columns if c not in ("id",)]
+    rest = ["_loaded_at"] + [c for c in columns if c not in ("id", "_loaded_at")]
     fields = []
     for c in rest:
         fields += [F.col(c).isNull().alias(f"{c}_missing"), F.col(c).alias(c)]
