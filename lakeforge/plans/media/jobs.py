@@ -93,56 +93,71 @@ MARTS = ["mart_user_engagement", "mart_content_performance", "mart_subscription_
 def stg_users_job(spark, root):
     return MediaWarehouse(spark, root).stg_users()
 
+
 def stg_viewing_sessions_job(spark, root):
     return MediaWarehouse(spark, root).stg_viewing_sessions()
 
+
 def stg_content_job(spark, root):
     return MediaWarehouse(spark, root).stg_content()
 
+
 def stg_ratings_job(spark, root):
     return MediaWarehouse(spark, root).stg_ratings()
 
+
 def stg_subscription_events_job(spark, root):
     return MediaWarehouse(spark, root).stg_subscription_events()
 
+
 def stg_search_queries_job(spark, root):
     return MediaWarehouse(spark, root).stg_search_queries()
 
+
 def stg_episodes_job(spark, root):
     return MediaWarehouse(spark, root).stg_episodes()
 
+
 def stg_episode_viewing_job(spark, root):
     return MediaWarehouse(spark, root).stg_episode_viewing()
 
+
 def dim_users_job(spark, root):
     return MediaWarehouse(spark, root).dim_users()
 
+
 def dim_content_job(spark, root):
     return MediaWarehouse(spark, root).dim_content()
 
+
 def dim_observed_dates_job(spark, root):
     return MediaWarehouse(spark, root).dim_observed_dates()
 
+
 def dim_platform_job(spark, root):
     return MediaWarehouse(spark, root).dim_platform()
 
+
 def fact_viewing_sessions_job(spark, root):
     return MediaWarehouse(spark, root).fact_viewing_sessions()
 
+
 def fact_ratings_job(spark, root):
     return MediaWarehouse(spark, root).fact_ratings()
 
+
 def mart_user_engagement_job(spark, root):
     return MediaWarehouse(spark, root).mart_user_engagement()
 
+
 def mart_content_performance_job(spark, root):
     return MediaWarehouse(spark, root).mart_content_performance()
 
+
 def mart_subscription_analytics_job(spark, root):
     return MediaWarehouse(spark, root).mart_subscription_analytics()
 
 
-
 def content_watch_stats_job(spark, root):
     w = MediaWarehouse(spark, root)
     return marts.content_watch_stats(w.stg_viewing_sessions(), w.stg_content())
