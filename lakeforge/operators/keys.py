@@ -89,7 +89,8 @@ def number_rows(df: DataFrame, order_by: list[Column | str], name: str,
     for i, (out_name, c) in enumerate(grand_totals.items()):
         vals = [r[f"_g{i}"] for r in rows if r is not None and r[f"_g{i}"] is not None]
         total = sum(vals) if vals else None
-        out = out.withColumn(out_name, F.lit(total))
+        sum_type = fixed.select(F.sum(c)).schema.fields[0].dataType
+        out = out.withColumn(out_name, F.lit(total).cast(sum_type))
     return out.drop("_pid", "_pos")
 
 

@@ -68,3 +68,10 @@ def test_shares_classes_and_tiers_at_their_edges(spark):
     single = running_share(df.limit(1), "secs", [F.col("secs").desc()], "rank", "cum", "all")
     one = single.select(abc_classes(share_pct(F.col("cum"), F.col("all"), 2)).alias("abc")).first()
     assert one.abc == "C"
+
+
+def test_numbering_empty_input_keeps_types(spark):
+    df = spark.createDataFrame([], "k long, v long")
+    out = number_rows(df, ["k"], "n", running={"r": "v"}, grand_totals={"t": "v"})
+    assert out.collect() == []
+    assert [f.dataType.simpleString() for f in out.schema.fields] == ["bigint"] * 5
