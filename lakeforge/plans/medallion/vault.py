@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from lakeforge.functions.calendar import timestamp_ntz
 from lakeforge.functions.hashing import md5_key, md5_values
 from lakeforge.operators import vault as V
-from lakeforge.operators.combine import labelled_counts
 from lakeforge.operators.history import split_snapshot
 from lakeforge.plans.medallion.layers import LOAD_TS, sales_source
 from lakeforge.session import run_dir
@@ -138,7 +137,11 @@ def vault_load(spark: SparkSession, extracts: DataFrame, products: DataFrame,
     _append(V.satellite_rows(_read(spark, root, "sat_vente"), sales, _sale_hash(),
                              "vente_hash_key", SALE_ATTRIBUTES, sale_diff(),
                              timestamp_ntz(load_ts)), root, "sat_vente")
-    return labelled_counts({t: spark.read.parquet(f"{root}/{t}") for t in TABLES})
+    counts = []
+    for t in TABLES:
+        table = _read(spark, root, t)
+        counts.append((t, table.count() if table is not None else 0))
+    return spark.createDataFrame(counts, "table_name string, row_count long")
 
 
 def read_satellite(spark: SparkSession, root: str, name: str, hash_name: str) -> DataFrame:

@@ -51,10 +51,13 @@ def cleanup_all_days(sessions: DataFrame) -> DataFrame:
     return clean_rows(sessions.where(dated)).unionByName(sessions.where(~dated))
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
 def _finished_days(spark: SparkSession, progress: str) -> set:
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(progress)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    if not _exists(spark, progress):
         return set()
     return {r[0] for r in spark.read.parquet(progress).select("day").distinct().collect()}
 
@@ -75,16 +78,22 @@ def media_backfill(spark: SparkSession, sessions: DataFrame, target: str,
     done = _finished_days(spark, progress)
     todo = [d for d in days if d not in done]
     groups = [todo[i:i + days_per_job] for i in range(0, len(todo), days_per_job)]
+    def result() -> DataFrame:
+        if not _exists(spark, data):
+            return sessions.limit(0)
+        schema = sessions.withColumn(LOAD_DATE, F.lit(None).cast("date")).schema
+        return spark.read.schema(schema).parquet(data).drop(LOAD_DATE)
+
     for n, group in enumerate(groups):
         if stop_after is not None and n >= stop_after:
-            return spark.read.parquet(data).drop(LOAD_DATE)
+            return result()
         rows = sessions.where(load_date().isin(*group))
         write_partitioned(clean_rows(rows).withColumn(LOAD_DATE, load_date()), data, LOAD_DATE)
         spark.createDataFrame([(d,) for d in group], "day date").write.mode("append").parquet(progress)
     undated = sessions.where(F.col("_loaded_at").isNull()).withColumn(
         LOAD_DATE, F.lit(None).cast("date"))
     write_partitioned(undated, data, LOAD_DATE)
-    return spark.read.parquet(data).drop(LOAD_DATE)
+    return result()
 
 
 def merge_load(current: DataFrame | None, load: DataFrame) -> DataFrame:
