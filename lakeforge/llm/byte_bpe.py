@@ -163,13 +163,15 @@ def encode_documents(docs: DataFrame, ranks_path: str, pattern: str = PATTERN) -
     the last column is the digest of the bytes that these ids decode to.  NULL and empty
     texts have no ids.  Existing columns of these names are replaced; all rows stay.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(parse_ranks(read_file(docs, ranks_path)))
+    data = read_file(docs, ranks_path)
+    key = hashlib.sha256(data).hexdigest()
+    ranks = docs.sparkSession.sparkContext.broadcast(parse_ranks(data))
     added = {"token_ids": "binary", "n_tokens": "long", "ids_sha256": "string", "decoded_sha256": "string"}
     kept = [c for c in docs.columns if c.lower() not in added]
     at = [c.lower() for c in kept].index("text")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = per_worker(("byte-bpe", ranks.id, pattern), lambda: ByteBpe(ranks.value, pattern))
+        coder = per_worker(("byte-bpe", key, pattern), lambda: ByteBpe(ranks.value, pattern))
         for batch in batches:
             for start in range(0, batch.num_rows, 200):
                 part = batch.slice(start, 200)

@@ -9,8 +9,6 @@ executors; which documents of a length are taken is decided by a seeded hash.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -91,28 +89,29 @@ def mix_sources(docs: DataFrame, weights: list[int], share: float = 1.0, limit:
     are ignored.
     """
     work = Workspace(docs.sparkSession, "source-mix")
-    words = F.size(F.filter(F.split("text", "[ \\t-\\r]+"), lambda w: w != ""))
     sized = work.store(docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
-        F.when(F.col("text").isNull(), 0).otherwise(words).cast("long").alias("size")), "sized")
+        F.coalesce(F.regexp_count("text", F.lit(r"[^ \t-\r]+")), F.lit(0)).cast("long").alias("size")), "sized")
     sources = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("rows")).collect()
     sizes = {r["source"]: r["size"] for r in sources}
     targets = source_targets(sizes, weights, share, limit)
 
-    def choose(groups: Iterator[pd.DataFrame] | pd.DataFrame) -> pd.DataFrame:
-        source = None if pd.isna(groups["source"].iloc[0]) else groups["source"].iloc[0]
-        passes = int(targets[source] // sizes[source])
-        counts = dict(zip(groups["size"].tolist(), groups["count"].tolist(), strict=True))
+    def choose(lengths: pd.DataFrame) -> pd.DataFrame:
+        source = lengths["source"].iloc[0]
+        source = None if pd.isna(source) else source
+        passes = int(targets[source] // max(1, sizes[source]))
+        counts = dict(zip(lengths["size"].tolist(), lengths["count"].tolist(), strict=True))
+        empty = counts.pop(0, 0)
         extra = fit_subset(counts, round(targets[source] - passes * sizes[source]))
-        return pd.DataFrame({"source": [source] * len(counts), "size": list(counts), "source_size": sizes[source],
-                             "target": targets[source], "passes": passes, "extra": [extra[k] for k in counts]})
+        plan = [(k, passes, n) for k, n in extra.items()] + [(0, 0, empty)]
+        return pd.DataFrame(plan, columns=["size", "passes", "extra"]).assign(
+            source=source, source_size=sizes[source], target=targets[source])
 
-    lengths = sized.where("size > 0").groupBy("source", "size").count()
-    plan = work.store(lengths.groupBy("source").applyInPandas(
+    plan = work.store(sized.groupBy("source", "size").count().groupBy("source").applyInPandas(
         choose, "source string, size long, source_size long, target double, passes long, extra long"), "plan")
     ranked = number_within(sized, ["source", "size"], [F.xxhash64(F.lit(seed), "doc_id"), F.col("doc_id")], "turn",
                            work, sum(r["rows"] for r in sources))
-    plan = plan.select(*[F.col(c).alias(f"_{c}") for c in plan.columns])
-    chosen = ranked.join(plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size")), "left")
-    copies = F.when(F.col("size") == 0, 1).otherwise(F.col("_passes") + (F.col("turn") < F.col("_extra")).cast("long"))
-    return chosen.withColumn("copies", copies)
+    plan = plan.withColumnsRenamed({"source": "_source", "size": "_size"})
+    return ranked.join(plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size"))).withColumn(
+        "copies", F.col("passes") + (F.col("turn") < F.col("extra")).cast("long")).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")

@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from hashlib import sha256
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -218,9 +219,10 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048) -> Dat
     than ``limit``.  Other columns are ignored; repeated rows stay.
     """
     definition = docs.sparkSession.sparkContext.broadcast(read_file(docs, tokenizer_path))
+    key = sha256(definition.value).hexdigest()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = per_worker(("counts", definition.id), lambda: TokenCounter(definition.value))
+        counter = per_worker(("counts", key), lambda: TokenCounter(definition.value))
         for batch in batches:
             counts = [counter.count(text) for text in batch.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays([

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from hashlib import sha256
 from itertools import accumulate
 
 import numpy as np
@@ -149,6 +150,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(read_file(docs, tokenizer_path))
+    key = sha256(definition.value).hexdigest()
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(end_id, len(LibraryEncoder(definition.value).lengths) - 1).bit_length()
@@ -162,7 +164,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
             "doc_tokens": [len(t) // 4 for t in tokens], "planes": [p.tobytes() for p in planes]}], schema=arrow)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = per_worker(("library", definition.id), lambda: LibraryEncoder(definition.value))
+        coder = per_worker(("library", key), lambda: LibraryEncoder(definition.value))
         part, number, held, ids, tokens = 0, 0, 0, [], []
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
