@@ -34,10 +34,9 @@ from lakeforge.llm.storage import Workspace
 
 BLOCK_SETS = 1000
 PIVOTS = 16
-#: A shingle posted by this many documents counts as common and is posted last.
-COMMON = 8
-#: Only the order of postings depends on the common shingles, so their table is bounded.
-COMMON_SHINGLES = 1_000_000
+#: Common shingles are posted last.  Only the order of postings depends on them, so their
+#: table, which is broadcast, is bounded.
+COMMON_SHINGLES = 4_000_000
 #: A longer list of postings is read in parts.
 LIST_ROWS = 20_000
 
@@ -174,13 +173,23 @@ def smallest_shingles(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.select("text").mapInArrow(smallest, "shingle long")
 
 
-def common_shingles(docs: DataFrame, width: int, percent: int) -> Broadcast:
-    """Hashes and counts of the most common shingles, ordered by hash."""
-    rows = (smallest_shingles(docs, width, percent).groupBy("shingle").count().where(F.col("count") >= COMMON)
-            .orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES).toPandas())
-    hashes = rows["shingle"].to_numpy(np.int64).view(np.uint64)
+def common_shingles(docs: DataFrame, width: int, percent: int, work: Workspace) -> Broadcast:
+    """Hashes and counts of the common shingles, ordered by hash.
+
+    If more than ``COMMON_SHINGLES`` repeat, only those above a higher count are common.
+    """
+    counts = work.store(smallest_shingles(docs, width, percent).groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("count")).where("count > 1"), "common")
+    least, held = 2, 0
+    for row in sorted(counts.groupBy("count").agg(F.count(F.lit(1)).alias("n")).collect(), reverse=True):
+        held += row["n"]
+        if held > COMMON_SHINGLES:
+            least = row["count"] + 1
+            break
+    rows = counts.where(F.col("count") >= least).toArrow()
+    hashes = rows["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    return docs.sparkSession.sparkContext.broadcast((hashes[order], rows["count"].to_numpy(np.int64)[order]))
+    return docs.sparkSession.sparkContext.broadcast((hashes[order], rows["count"].to_numpy()[order]))
 
 
 def document_sets(docs: DataFrame, width: int, percent: int, common: Broadcast) -> DataFrame:
@@ -320,7 +329,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     work = Workspace(docs.sparkSession, "similar-groups")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     named = docs.where("doc_id is not null")
-    common = common_shingles(named, width, percent)
+    common = common_shingles(named, width, percent, work)
     described = work.store(document_sets(docs, width, percent, common), "described")
     filled = described.where("n_shingles > 0 and doc_id is not null")
     classes = work.store(filled.groupBy("digest", "n_shingles").agg(

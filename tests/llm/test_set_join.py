@@ -37,7 +37,10 @@ def components(rows, width, percent):
 def made_up_corpus(seed, copies=12):
     """Made-up texts: random words, edited copies, a shared passage and odd cases."""
     rng = random.Random(seed)
-    word = lambda: "".join(rng.choice("abcdeé") for _ in range(rng.randint(1, 4)))
+
+    def word():
+        return "".join(rng.choice("abcdeé") for _ in range(rng.randint(1, 4)))
+
     passage = [word() for _ in range(40)]
     texts = [None, "", "  \n\t", "One", "one", "a b", "A  B", "a b c", "x\x00y z q w", "  nbsp is a word"]
     for _ in range(25):
