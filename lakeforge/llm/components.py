@@ -35,10 +35,9 @@ def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
     before = _state(edges)
     while before[0]:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = work.store(_least_neighbour(both), "least")
-        larger = work.store(both.where("v > u").join(least, "u").where("v != m")
-                            .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct(), "larger")
-        least = work.store(_least_neighbour(larger), "least")
+        larger = work.store(both.where("v > u").join(_least_neighbour(both), "u").where("v != m")
+                            .select(F.col("v").alias("u"), F.col("m").alias("v")), "larger")
+        least = _least_neighbour(larger)
         smaller = (larger.join(least, "u").where("v != m")
                    .select(F.col("v").alias("u"), F.col("m").alias("v"))
                    .unionByName(least.select("u", F.col("m").alias("v"))))

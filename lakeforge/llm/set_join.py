@@ -9,8 +9,8 @@ with a heap and probes the few longest ones by binary search.
 
 A cluster larger than ``BLOCK_SETS`` is searched in blocks.  All blocks share some
 pivot sets, which connect most of a large group of near copies at once; sets outside
-the cluster's largest component are then searched against every block, so no link is
-lost and no task holds a whole cluster.
+the cluster's largest component are then searched against every block with sets of a
+possible size, so no link is lost and no task holds a whole cluster.
 """
 
 from __future__ import annotations
@@ -238,22 +238,22 @@ def candidate_clusters(sets: DataFrame, percent: int, work: Workspace) -> DataFr
         near.where("close").select("doc_id", "other").unionByName(heads.dropna()), work)
 
 
-def cluster_blocks(clusters: DataFrame, work: Workspace) -> DataFrame:
-    """(doc_id, cluster, count, blocks): the blocks that hold each set.
+def cluster_blocks(clusters: DataFrame, classes: DataFrame, work: Workspace) -> DataFrame:
+    """(doc_id, size, cluster, count, block, pivot): where each set is searched.
 
-    A cluster has a block for every ``BLOCK_SETS`` sets.  A set is in one of them, a
-    pivot set in all.
+    A cluster has a block for every ``BLOCK_SETS`` sets, in the order of their size.  Pivot
+    sets belong to all blocks.
     """
-    sizes = work.store(clusters.groupBy("component").agg(
-        (F.floor(F.count(F.lit(1)) / BLOCK_SETS) + 1).cast("int").alias("count")), "sizes")
-    members = work.store(clusters.join(sizes, "component").select(
-        F.col("node").alias("doc_id"), F.col("component").alias("cluster"), "count",
-        F.pmod(F.xxhash64("node"), F.col("count")).cast("int").alias("block")), "members")
+    by_size = Window.partitionBy("cluster").orderBy("size", "doc_id")
     turn = Window.partitionBy("cluster").orderBy(F.xxhash64(F.col("doc_id") + 1), "doc_id")
-    pivots = members.where("count > 1").withColumn("turn", F.row_number().over(turn)).where(
-        F.col("turn") <= PIVOTS).select("doc_id", F.lit(True).alias("pivot"))
-    return members.join(pivots, "doc_id", "left").select(
-        "doc_id", "cluster", "count", "block", F.coalesce("pivot", F.lit(False)).alias("pivot"))
+    members = work.store(clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")).join(
+        classes.select("doc_id", F.col("n_shingles").alias("size")), "doc_id").withColumn(
+        "block", F.floor((F.row_number().over(by_size) - 1) / BLOCK_SETS).cast("int")), "members")
+    counts = members.groupBy("cluster").agg((F.max("block") + 1).alias("count"))
+    pivots = members.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= PIVOTS).select(
+        "doc_id", F.lit(True).alias("chosen"))
+    return members.join(counts, "cluster").join(pivots, "doc_id", "left").select(
+        "doc_id", "size", "cluster", "count", "block", (F.col("chosen").isNotNull() & (F.col("count") > 1)).alias("pivot"))
 
 
 def full_sets(docs: DataFrame, members: DataFrame, width: int) -> DataFrame:
@@ -298,22 +298,24 @@ def links_across_blocks(sets: DataFrame, groups: DataFrame, percent: int, work:
         return _edge_table(edges)
 
     large = sets.where("count > 1")
-    grouped = work.store(large.select("doc_id", "cluster", "count").join(
-        groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "doc_id", "cluster", "count", F.coalesce("component", "doc_id").alias("component")), "grouped")
-    by_size = Window.partitionBy("cluster").orderBy(F.desc("size"), "component")
-    largest = grouped.groupBy("cluster", "component").agg(F.count(F.lit(1)).alias("size")).withColumn(
-        "place", F.row_number().over(by_size)).where("place = 1").select("cluster", "component")
-    outside = work.store(grouped.join(largest, ["cluster", "component"], "left_anti"), "outside")
-    counts = outside.groupBy("cluster").agg((F.floor(F.count(F.lit(1)) / BLOCK_SETS) + 1).cast("int").alias("asks"))
-    asked = large.join(outside.select("doc_id"), "doc_id").join(counts, "cluster").select(
-        "cluster", "doc_id", "hashes", F.lit(True).alias("outside"),
-        F.pmod(F.xxhash64("doc_id"), F.col("asks")).cast("int").alias("ask"),
-        F.explode(F.sequence(F.lit(0), F.col("count") - 1)).alias("block"))
-    others = large.join(counts, "cluster").select(
-        "cluster", "doc_id", "hashes", F.lit(False).alias("outside"),
-        F.explode(F.sequence(F.lit(0), F.col("asks") - 1)).alias("ask"), "block")
-    return asked.unionByName(others).groupBy("cluster", "ask", "block").applyInArrow(search, "a long, b long")
+    grouped = work.store(large.drop("hashes").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id")), "grouped")
+    by_count = Window.partitionBy("cluster").orderBy(F.desc("n"), "component")
+    largest = grouped.groupBy("cluster", "component").agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "place", F.row_number().over(by_count)).where("place = 1").select("cluster", "component")
+    outside = work.store(grouped.join(largest, ["cluster", "component"], "left_anti").select("doc_id", "cluster", "block", "size"), "outside")
+    asking = outside.groupBy("cluster", F.col("block").alias("ask")).agg(F.min("size").alias("low"), F.max("size").alias("high"))
+    answering = grouped.groupBy("cluster", "block").agg(F.min("size").alias("least"), F.max("size").alias("most"))
+    pairs = work.store(asking.join(answering, "cluster").where(
+        (F.col("ask") != F.col("block")) & (F.col("low") * percent <= F.col("most") * 100)
+        & (F.col("least") * percent <= F.col("high") * 100)).select("cluster", "ask", "block"), "pairs")
+    asked = large.select("cluster", "doc_id", "hashes", F.col("block").alias("ask")).join(
+        outside.select("doc_id"), "doc_id").join(pairs, ["cluster", "ask"])
+    others = large.select("cluster", "doc_id", "hashes", "block").join(pairs, ["cluster", "block"])
+    columns = ["cluster", "ask", "block", "doc_id", "hashes"]
+    return asked.select(*columns, F.lit(True).alias("outside")).unionByName(
+        others.select(*columns, F.lit(False).alias("outside"))).groupBy("cluster", "ask", "block").applyInArrow(
+        search, "a long, b long")
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -335,11 +337,12 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     classes = work.store(filled.groupBy("digest", "n_shingles").agg(
         F.min("doc_id").alias("doc_id"), F.first("prefix").alias("prefix"), F.first("parts").alias("parts")), "classes")
     clusters = work.store(candidate_clusters(classes, percent, work), "clusters")
-    sets = work.store(full_sets(named, cluster_blocks(clusters, work), width), "sets")
+    sets = work.store(full_sets(named, cluster_blocks(clusters, classes, work), width), "sets")
     links = work.store(links_in_blocks(sets, percent), "links")
     groups = connected_components(links, work)
     across = work.store(links_across_blocks(sets, groups, percent, work), "across")
-    groups = connected_components(links.unionByName(across), work)
+    groups = connected_components(groups.select("node", "component").unionByName(
+        across.select(F.col("a").alias("node"), F.col("b").alias("component"))), work)
     smallest = classes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "digest", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
     smallest = work.store(smallest, "smallest")
