@@ -37,3 +37,11 @@ def div_half_up(num: Column, den: Column, scale: int, num_scale: int = 0,
     rounded = ((q - F.pmod(q, two_d)) / two_d).cast(wide)
     signed = F.when(n < 0, -rounded).otherwise(rounded)
     return (signed / F.lit(10 ** scale).cast(wide)).cast(DecimalType(precision, scale))
+
+
+def mean(column: str) -> Column:
+    """Mean of the non-NULL values as a double, NULL without any.
+
+    ``avg`` of a decimal keeps only four more decimals than its input.
+    """
+    return F.try_divide(F.sum(column).cast("double"), F.count(column))

@@ -90,15 +90,18 @@ def scd2_apply(dim: DataFrame, snapshot: DataFrame, keys: list[str], attributes:
     """The dimension after applying one snapshot dated ``as_of``.
 
     Closed and opened versions are computed together and returned with the
-    untouched rows as one new dimension (write it to a new location).
+    untouched rows as one new dimension (write it to a new location).  A key
+    whose current version starts on or after ``as_of`` stays as it is, so
+    applying an older or an already applied snapshot again changes nothing.
     """
     accepted, _ = split_snapshot(snapshot, keys)
-    cur = scd2_current(dim).select(*keys, "version", *[F.col(c).alias(f"_cur_{c}")
+    cur = scd2_current(dim).select(*keys, "version", F.col("date_debut").alias("_since"), *[F.col(c).alias(f"_cur_{c}")
                                                         for c in tracked])
     joined = accepted.select(*keys, *attributes).join(cur, keys, "left")
     same = _same([F.col(c) for c in tracked], [F.col(f"_cur_{c}") for c in tracked])
     is_new = F.col("version").isNull()
-    opened = joined.where(is_new | ~same).select(
+    later = F.coalesce(F.col("_since") >= F.lit(as_of), F.lit(False))
+    opened = joined.where(is_new | (~same & ~later)).select(
         *keys, *attributes,
         F.coalesce(F.col("version") + 1, F.lit(1)).cast("int").alias("version"),
         (~is_new).alias("_closes"))

@@ -164,4 +164,4 @@ def revenue_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
     lake = L.Lakehouse(spark, root)
     return revenue_reconciliation(read_table(spark, root, "order_lines"),
                                   read_table(spark, root, "shop_orders"),
-                                  star.fact_sales, lake.gold_ventes_quotidiennes)
+                                  star.resolved_facts, lake.gold_ventes_quotidiennes)

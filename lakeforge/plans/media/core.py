@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeforge.functions.numeric import mean
 from lakeforge.functions.calendar import timestamp_ntz
 
 AS_OF = dt.date(2024, 7, 1)
@@ -36,7 +37,7 @@ def dim_users(users_stg: DataFrame, sessions: DataFrame, events: DataFrame,
     viewing = sessions.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("total_viewing_sessions"),
         F.sum("duration_seconds").cast("long").alias("total_watch_time_seconds"),
-        F.avg("completion_rate").cast("double").alias("avg_completion_rate"),
+        mean("completion_rate").alias("avg_completion_rate"),
         F.min("session_start").alias("first_viewing_date"),
         F.max("session_start").alias("last_viewing_date"))
     subs = events.groupBy("user_id").agg(
@@ -72,7 +73,7 @@ def session_measures(sessions: DataFrame, key: str = "content_id") -> DataFrame:
         F.count(F.lit(1)).alias("total_viewing_sessions"),
         F.count_distinct("user_id").alias("unique_viewers"),
         F.sum("duration_seconds").cast("long").alias("total_watch_time_seconds"),
-        F.avg("completion_rate").cast("double").alias("avg_completion_rate"),
+        mean("completion_rate").alias("avg_completion_rate"),
         F.min("session_start").alias("first_viewing_date"),
         F.max("session_start").alias("last_viewing_date"))
 
@@ -85,7 +86,7 @@ def dim_content(content: DataFrame, sessions_stg: DataFrame, ratings: DataFrame,
                             "session_start"))
     rated = ratings.groupBy("content_id").agg(
         F.count(F.lit(1)).alias("total_ratings"),
-        F.avg("rating").cast("double").alias("avg_rating"),
+        mean("rating").alias("avg_rating"),
         F.count_if(F.col("rating") == 5).alias("five_star_ratings"))
     joined = (content.join(viewing, content["id"] == viewing["content_id"], "left")
               .drop(viewing["content_id"])

@@ -85,8 +85,7 @@ def landing_completeness(spark: SparkSession, root: str, day: dt.date = DEFAULT_
     present = [p for p in folders if _exists(spark, p)]
     wanted = spark.createDataFrame([(t,) for t in expected], "table_name string")
     if present:
-        files = (spark.read.format("binaryFile").option("pathGlobFilter", "part-*")
-                 .load(present).select("path", "length"))
+        files = (spark.read.format("binaryFile").load(present).select("path", "length"))
         per_table = (files.where(F.col("length") > 0)
                      .select(F.element_at(F.split("path", "/"), -3).alias("table_name"))
                      .groupBy("table_name").agg(F.count(F.lit(1)).alias("file_count")))

@@ -96,28 +96,18 @@ def media_backfill(spark: SparkSession, sessions: DataFrame, target: str,
     return result()
 
 
-def merge_load(current: DataFrame | None, load: DataFrame) -> DataFrame:
-    """The user table after one load: its ids replaced or inserted, others kept."""
-    newest = latest_user_rows(load).select(F.col("id").alias("user_id"), *USER_COLUMNS)
-    if current is None:
-        return newest
-    kept = current.join(newest.select("user_id"), "user_id", "left_anti")
-    return kept.unionByName(newest)
-
-
 def upsert_loads(current: DataFrame | None, loads: DataFrame) -> DataFrame:
-    """Apply every load in ``loads`` in date order (NULL load times last) at once.
+    """The user table after merging one or more loads into it.
 
-    Equal to folding ``merge_load`` over the loads: per id the row of the
-    latest load wins, and inside a load the latest ``_loaded_at``.
+    Per id the row of the latest load wins, wherever it is; a NULL load time counts as
+    the latest.  Merging an old load again therefore changes nothing.
     """
+    rows = loads.select(F.col("id").alias("user_id"), *USER_COLUMNS)
+    if current is not None:
+        rows = rows.unionByName(current.select("user_id", *USER_COLUMNS))
     order = [F.col("_loaded_at").desc_nulls_first()] + [
         F.col(c).asc_nulls_last() for c in USER_COLUMNS if c != "_loaded_at"]
-    merged = latest_per_key(loads, ["id"], order).select(F.col("id").alias("user_id"),
-                                                         *USER_COLUMNS)
-    if current is None:
-        return merged
-    return current.join(merged.select("user_id"), "user_id", "left_anti").unionByName(merged)
+    return latest_per_key(rows, ["user_id"], order)
 
 
 def deleted_user_ids(users: DataFrame) -> DataFrame:

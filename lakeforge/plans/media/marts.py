@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeforge.functions.calendar import timestamp_ntz
-from lakeforge.functions.numeric import div_half_up
+from lakeforge.functions.numeric import div_half_up, mean
 from lakeforge.operators.ranking import abc_classes, rank_tiers, running_share, share_pct
 from lakeforge.plans.media.core import LOAD_TS, session_measures
 
@@ -26,8 +26,8 @@ def mart_user_engagement(sessions_stg: DataFrame, users_stg: DataFrame,
         F.count_distinct("content_id").alias("unique_content_viewed"),
         F.count(F.lit(1)).alias("total_sessions"),
         F.sum("duration_seconds").cast("long").alias("total_watch_time_seconds"),
-        F.avg("completion_rate").cast("double").alias("avg_completion_rate"),
-        F.avg("buffering_count").cast("double").alias("avg_buffering_count"),
+        mean("completion_rate").alias("avg_completion_rate"),
+        mean("buffering_count").alias("avg_buffering_count"),
         F.count_if(platform == "web").alias("web_sessions"),
         F.count_if(platform.startswith("mobile")).alias("mobile_sessions"),
         F.count_if(platform == "smart_tv").alias("tv_sessions"),

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeforge.functions.numeric import div_half_up
+from lakeforge.functions.numeric import div_half_up, mean
 from lakeforge.operators.combine import combine_one_row
 from lakeforge.operators.ranking import top_k
 
@@ -21,7 +21,7 @@ def daily_engagement(sessions: DataFrame) -> DataFrame:
             .agg(F.count_distinct("user_id").alias("daily_active_users"),
                  F.count(F.lit(1)).alias("total_sessions"),
                  F.sum("duration_seconds").cast("long").alias("total_watch_time_seconds"),
-                 F.avg("completion_rate").cast("double").alias("avg_completion_rate"))
+                 mean("completion_rate").alias("avg_completion_rate"))
             .orderBy(F.col("viewing_date").desc()))
 
 
@@ -35,9 +35,9 @@ def popular_content(content: DataFrame, sessions: DataFrame, ratings: DataFrame,
     """
     s = sessions.groupBy("content_id").agg(
         F.count(F.lit(1)).alias("session_count"),
-        F.avg("completion_rate").cast("double").alias("avg_completion"))
+        mean("completion_rate").alias("avg_completion"))
     r = ratings.groupBy("content_id").agg(F.count(F.lit(1)).alias("_ratings"),
-                                          F.avg("rating").cast("double").alias("avg_rating"))
+                                          mean("rating").alias("avg_rating"))
     c = content.select(F.col("id").alias("content_id"), "title", "content_type", "genre")
     joined = c.join(s, "content_id", "left").join(r, "content_id", "left").withColumn(
         "session_count", F.coalesce(F.col("session_count"), F.lit(0)).cast("long"))
@@ -53,8 +53,8 @@ def platform_kpis(sessions: DataFrame, ratings: DataFrame) -> DataFrame:
     """Hours watched, mean rating and mean completion; one row, 0 on empty input."""
     one = combine_one_row({
         "sessions": sessions.agg(F.sum("duration_seconds").cast("long").alias("_secs"),
-                                 F.avg("completion_rate").cast("double").alias("_completion")),
-        "ratings": ratings.agg(F.avg("rating").cast("double").alias("_rating")),
+                                 mean("completion_rate").alias("_completion")),
+        "ratings": ratings.agg(mean("rating").alias("_rating")),
     })
     return one.select(
         div_half_up(F.coalesce(F.col("_secs"), F.lit(0)), F.lit(3600), 2).alias("total_hours_watched"),
@@ -85,7 +85,7 @@ def plan_distribution(users_stg: DataFrame) -> DataFrame:
 def top_content(content: DataFrame, sessions: DataFrame, k: int = 10) -> DataFrame:
     s = sessions.groupBy("content_id").agg(
         F.count(F.lit(1)).alias("view_count"),
-        F.avg("completion_rate").cast("double").alias("avg_completion"))
+        mean("completion_rate").alias("avg_completion"))
     c = content.select(F.col("id").alias("content_id"), "title", "content_type", "genre")
     per_title = c.join(s, "content_id", "inner").select(
         "content_id", "title", "content_type", "genre", "view_count", "avg_completion")
@@ -144,13 +144,13 @@ def episode_completion(views: DataFrame, episodes: DataFrame) -> DataFrame:
         "completion_rate")
 
 
-def approx_daily_active_users(sessions: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_daily_active_users(sessions: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct viewers per day (relative sd ``rsd``)."""
     return sessions.groupBy(F.to_date("session_start").alias("viewing_date")).agg(
         F.approx_count_distinct("user_id", rsd).alias("approx_daily_active_users"))
 
 
-def approx_content_viewers(sessions_stg: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_content_viewers(sessions_stg: DataFrame, rsd: float = 0.01) -> DataFrame:
     return sessions_stg.groupBy("content_id").agg(
         F.approx_count_distinct("user_id", rsd).alias("approx_unique_viewers"),
         F.count(F.lit(1)).alias("total_sessions"))

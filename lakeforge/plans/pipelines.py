@@ -42,15 +42,15 @@ def retail_star_refresh(spark: SparkSession, root: str, out_root: str,
                 "dim_product", fmt)
     layer_write(star.dim_calendar(spark), out_root, "star", "dim_calendar", fmt)
     dims = {n: layer_scan(spark, out_root, "star", n, fmt) for n in STAR_TABLES[:3]}
-    fact = star.fact_sales(read_table(spark, root, "order_lines"),
-                           read_table(spark, root, "shop_orders"), dims["dim_customer"],
-                           dims["dim_product"], dims["dim_calendar"])
-    audit = fact_null_key_audit(fact).first()
+    facts = star.resolved_facts(read_table(spark, root, "order_lines"),
+                                read_table(spark, root, "shop_orders"), dims["dim_customer"],
+                                dims["dim_product"], dims["dim_calendar"])
+    audit = fact_null_key_audit(facts).first()
     if audit.null_client_keys or audit.null_product_keys or audit.null_date_keys:
         raise UnresolvedKeysError(
             f"fact_sales not written: {audit.null_client_keys} NULL client keys, "
             f"{audit.null_product_keys} NULL product keys, {audit.null_date_keys} NULL date keys")
-    layer_write(fact, out_root, "star", "fact_sales", fmt)
+    layer_write(star.fact_sales(facts), out_root, "star", "fact_sales", fmt)
     return labelled_counts({n: layer_scan(spark, out_root, "star", n, fmt) for n in STAR_TABLES})
 
 

@@ -92,9 +92,12 @@ def line_amount(quantite: str = "quantite", prix: str = "prix_unitaire") -> F.Co
     return (F.col(quantite) * F.col(prix)).cast("decimal(12,2)")
 
 
-def fact_sales(lines: DataFrame, orders: DataFrame, customers: DataFrame,
-               products: DataFrame, calendar: DataFrame) -> DataFrame:
-    """One fact per order line with surrogate keys; ``id_vente`` in line order."""
+def resolved_facts(lines: DataFrame, orders: DataFrame, customers: DataFrame,
+                   products: DataFrame, calendar: DataFrame) -> DataFrame:
+    """One fact per order line with its dimension keys, not numbered yet.
+
+    Reports read these: numbering would store every fact only to add ``id_vente``.
+    """
     enriched = order_lines_enriched(lines, orders)
     with_client = dimension_lookup(enriched, customers, [("id_client", "id_client_source")],
                                    "id_client_dim")
@@ -103,13 +106,16 @@ def fact_sales(lines: DataFrame, orders: DataFrame, customers: DataFrame,
     cal = F.broadcast(calendar.select("date_complete", "id_date_dim"))
     with_date = dimension_lookup(with_product, cal, [("date_commande", "date_complete")],
                                  "id_date_dim")
-    facts = with_date.select(
+    return with_date.select(
         "id_ligne",
         F.col("id_client_dim").cast("long"), F.col("id_produit_dim").cast("long"),
         F.col("id_date_dim").cast("int"), "quantite", "prix_unitaire",
         line_amount().alias("montant_total"))
-    numbered = surrogate_keys(facts, ["id_ligne"], "id_vente")
-    return conform_schema(numbered, FACT_SCHEMA)
+
+
+def fact_sales(facts: DataFrame) -> DataFrame:
+    """Resolved facts numbered by ``id_vente`` in line order."""
+    return conform_schema(surrogate_keys(facts, ["id_ligne"], "id_vente"), FACT_SCHEMA)
 
 
 class RetailStar:
@@ -141,11 +147,15 @@ class RetailStar:
         return self._get("dim_calendar", lambda: dim_calendar(self.spark))
 
     @property
-    def fact_sales(self) -> DataFrame:
-        return self._get("fact_sales", lambda: fact_sales(
+    def resolved_facts(self) -> DataFrame:
+        return self._get("resolved_facts", lambda: resolved_facts(
             self.source("order_lines"), self.source("shop_orders"), self.dim_customer,
             self.dim_product, self.dim_calendar))
 
+    @property
+    def fact_sales(self) -> DataFrame:
+        return self._get("fact_sales", lambda: fact_sales(self.resolved_facts))
+
 
 def dim_customer_job(spark: SparkSession, root: str) -> DataFrame:
     return RetailStar(spark, root).dim_customer

@@ -8,7 +8,6 @@ session without the setting gets a private temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -61,11 +60,11 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder below the shared folder for one run of a job."""
-    path = f"{shared_dir(spark)}/lakeforge/{purpose}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """A new, unique folder below the shared folder for one run of a job.
+
+    Spark's writers create it.
+    """
+    return f"{shared_dir(spark)}/lakeforge/{purpose}/{uuid.uuid4().hex}"
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:

@@ -88,13 +88,21 @@ def convert(text: Column, data_type) -> Column:
     """
     text = F.when(text == EMPTY_MARK, F.lit("")).otherwise(text)
     if isinstance(data_type, (IntegerType, LongType)):
-        num = text.try_cast("decimal(38,6)")
-        integral = num == F.floor(num)
-        return F.when(integral, num.try_cast(data_type.simpleString()))
+        whole = F.when(F.trim(text).rlike(r"^[+-]?\d+(\.0*)?$"), text.try_cast("decimal(38,0)"))
+        return whole.try_cast(data_type.simpleString())
     if isinstance(data_type, ArrayType):
         return F.from_json(text, data_type, {"allowSingleQuotes": "true"})
-    if isinstance(data_type, (TimestampNTZType, DateType, BooleanType, DecimalType)):
-        return text.try_cast(data_type.simpleString())
+    form = None  # casts alone would drop trailing text and round decimals
+    if isinstance(data_type, DecimalType):
+        form = rf"^[+-]?\d*(\.\d{{0,{data_type.scale}}}0*)?$"
+    elif isinstance(data_type, DateType):
+        form = r"^\d{4}-\d{2}-\d{2}$"
+    elif isinstance(data_type, TimestampNTZType):
+        form = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?$"
+    if form:
+        return F.when(F.trim(text).rlike(form), text.try_cast(data_type.simpleString()))
+    if isinstance(data_type, BooleanType):
+        return text.try_cast("boolean")
     return text
 
 
@@ -133,7 +141,9 @@ def csv_tolerant_load(spark: SparkSession, path: str, schema: StructType, table:
         loaded = loaded.withColumn(c, F.when(F.try_parse_json(F.col(c)).isNotNull(), F.col(c)))
     ts = load_ts.isoformat(sep=" ") if hasattr(load_ts, "isoformat") else str(load_ts)
     loaded = loaded.withColumn("_loaded_at", F.lit(ts).cast("timestamp_ntz"))
-    line = F.coalesce(F.col(CORRUPT), F.to_csv(F.struct(*[F.col(f.name) for f in fields])))
+    line = F.coalesce(F.col(CORRUPT), F.to_csv(F.struct(*[
+        F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        for f in fields]), {"escape": '"'}))
     rejects = marked.where(F.col("_bad")).select(F.lit(table).alias("table_name"),
                                                  F.col("_file").alias("file"),
                                                  line.alias("raw_line"))

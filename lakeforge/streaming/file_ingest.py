@@ -12,13 +12,15 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from lakeforge.sources.csv_io import READ_OPTIONS, text_schema, typed_columns
+from lakeforge.streaming import ANY_AGE
 
 
 def incremental_file_ingest(spark: SparkSession, landing_glob: str, target: str,
                             schema: StructType, checkpoint: str,
                             max_files_per_trigger: int | None = None) -> None:
     """Load every CSV file under ``landing_glob`` not loaded yet, then stop."""
-    reader = spark.readStream.format("csv").schema(text_schema(schema)).options(**READ_OPTIONS)
+    reader = spark.readStream.format("csv").schema(text_schema(schema)).options(
+        **READ_OPTIONS, maxFileAge=ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.load(landing_glob)

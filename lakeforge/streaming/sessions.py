@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeforge.streaming import ANY_AGE
 
 
 def _source(spark: SparkSession, source: str, schema: StructType, fmt: str) -> DataFrame:
-    return spark.readStream.schema(schema).format(fmt).load(source)
+    return spark.readStream.schema(schema).format(fmt).option("maxFileAge", ANY_AGE).load(source)
 
 
 def daily_engagement_stream(spark: SparkSession, source: str, schema: StructType,
@@ -58,7 +59,7 @@ def daily_engagement_result(spark: SparkSession, out: str) -> DataFrame:
     viewers = spark.read.parquet(f"{out}/viewer_days").groupBy("viewing_date").agg(
         F.count(F.lit(1)).alias("daily_active_users"))
     totals = spark.read.parquet(f"{out}/day_totals")
-    mean = F.try_divide(F.col("completion_sum"), F.col("completion_count")).cast("decimal(9,6)")
+    mean = F.try_divide(F.col("completion_sum").cast("double"), F.col("completion_count"))
     return totals.join(viewers, "viewing_date", "left").select(
         "viewing_date",
         F.coalesce(F.col("daily_active_users"), F.lit(0)).cast("long").alias("daily_active_users"),

@@ -55,10 +55,10 @@ def test_upsert_fold_equals_batch_and_stg_users(spark, sf001):
              users.where(F.col("_loaded_at").isNull())]
     current = None
     for load in loads:
-        current = loading.merge_load(current, load)
+        current = loading.upsert_loads(current, load)
         current = spark.createDataFrame(current.collect(), current.schema)
     assert multiset(current) == multiset(stg_users(users))
-    assert multiset(loading.merge_load(current, loads[1].where(F.lit(False)))) == multiset(current)
+    assert multiset(loading.upsert_loads(current, loads[0])) == multiset(current)
     assert multiset(loading.upsert_loads(None, users)) == multiset(stg_users(users))
 
 
