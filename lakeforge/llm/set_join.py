@@ -16,10 +16,8 @@ possible size, so no link is lost and no task holds a whole cluster.
 from __future__ import annotations
 
 import heapq
-from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from hashlib import blake2b
-from math import log2
 
 import numpy as np
 import pyarrow as pa
@@ -39,9 +37,11 @@ PIVOTS = 16
 COMMON_SHINGLES = 4_000_000
 #: A longer list of postings is read in parts.
 LIST_ROWS = 20_000
+#: Inverted lists with more entries are probed by binary search where the overlap allows it.
+LONG_LIST = 64
 
 
-def needed_overlap(a: int, b: int, percent: int) -> int:
+def needed_overlap(a: int, b: int | np.ndarray, percent: int) -> int | np.ndarray:
     """Smallest common count with ``100 * common >= percent * union``."""
     return -(-percent * (a + b) // (100 + percent))
 
@@ -51,55 +51,63 @@ def prefix_length(size: int, percent: int) -> int:
 
 
 class OverlapSearch:
-    """Inverted lists over sets of hashes, answering overlap queries."""
+    """Inverted lists over sets of hashes, answering overlap queries.
+
+    Hashes with the same owners, such as those of a passage that many texts quote, share
+    one list; a query counts it once, with the number of its hashes as weight.
+    """
 
     def __init__(self, sets: list[np.ndarray]):
-        self.sizes = [len(s) for s in sets]
+        self.sizes = np.array([len(s) for s in sets], np.int64)
         owners = np.repeat(np.arange(len(sets)), self.sizes)
         hashes = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
         order = np.argsort(hashes, kind="stable")
         self.keys, starts = np.unique(hashes[order], return_index=True)
-        self.starts = np.append(starts, len(hashes))
-        self.owners = owners[order]
-
-    def lists(self, query: np.ndarray) -> list[list[int]]:
+        owners, ends = owners[order], np.append(starts[1:], len(hashes))
+        numbers: dict[bytes, int] = {}
+        self.list_of = np.array([numbers.setdefault(owners[a:b].tobytes(), len(numbers))
+                                 for a, b in zip(starts.tolist(), ends.tolist(), strict=True)], np.int64)
+        self.owners = [np.frombuffer(x, np.int64) for x in numbers]
+
+    def lists(self, query: np.ndarray) -> list[tuple[int, np.ndarray]]:
+        """(weight, owners) of the lists that hold the query's hashes, shortest first."""
         if not len(self.keys):
             return []
         at = np.minimum(np.searchsorted(self.keys, query), len(self.keys) - 1)
-        at = at[self.keys[at] == query]
-        return [self.owners[a:b].tolist() for a, b in zip(self.starts[at], self.starts[at + 1], strict=True)]
+        numbers, weights = np.unique(self.list_of[at[self.keys[at] == query]], return_counts=True)
+        return sorted(((w, self.owners[n]) for n, w in zip(numbers.tolist(), weights.tolist(), strict=True)),
+                      key=lambda x: len(x[1]))
 
     def matches(self, query: np.ndarray, percent: int) -> list[int]:
         """Indices of the sets whose similarity with ``query`` reaches ``percent``."""
-        lists = sorted(self.lists(query), key=len)
-        size = len(query)
+        merged, size = self.lists(query), len(query)
         least = max(1, -(-percent * size // 100))  # no partner needs less overlap than this
-        if len(lists) < least:
+        if sum(w for w, _ in merged) < least:
             return []
-        longest = len(lists[-1])
-        probed = min(least - 1, int(least / (0.1 * log2(longest + 1) + 1)))
-        merged, probes = lists[: len(lists) - probed], lists[len(lists) - probed:]
+        probes, probed = [], 0
+        while merged and len(merged[-1][1]) > LONG_LIST and probed + merged[-1][0] < least:
+            probes.append(merged.pop())
+            probed += probes[-1][0]
         found, last, count = [], -1, 0
-        for owner in heapq.merge(*merged, (len(self.sizes),)):
+        for entry in heapq.merge(*((owners << 32 | weight).tolist() for weight, owners in merged), (len(self.sizes) << 32,)):
+            owner, weight = entry >> 32, entry & 0xFFFFFFFF
             if owner == last:
-                count += 1
+                count += weight
                 continue
             if last >= 0 and count >= least - probed:
                 found.append((last, count))
-            last, count = owner, 1
-        out = []
-        for owner, count in found:
-            needed = needed_overlap(size, self.sizes[owner], percent)
-            left = len(probes)
-            for entries in probes:
-                if count >= needed or count + left < needed:
-                    break
-                at = bisect_left(entries, owner)
-                count += at < len(entries) and entries[at] == owner
-                left -= 1
-            if count >= needed:
-                out.append(owner)
-        return out
+            last, count = owner, weight
+        if not found:
+            return []
+        ids, counts = np.array(found, np.int64).T
+        needed = needed_overlap(size, self.sizes[ids], percent)
+        for weight, owners in probes:
+            possible = counts + probed >= needed
+            ids, counts, needed = ids[possible], counts[possible], needed[possible]
+            at = np.minimum(np.searchsorted(owners, ids), len(owners) - 1)
+            counts = counts + weight * (owners[at] == ids)
+            probed -= weight
+        return ids[counts >= needed].tolist()
 
 
 class Groups:
@@ -224,18 +232,22 @@ def document_sets(docs: DataFrame, width: int, percent: int, common: Broadcast)
 
 
 def candidate_clusters(sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
-    """(node, component) of the sets that share a posting with one of similar size."""
+    """(node, component) of the sets that share a posting with one of similar size.
+
+    A list of postings, in order of size, falls into runs without a gap too wide for a link.
+    All of a run are tied to its smallest doc_id, and so are the runs of a list read in parts.
+    """
     posted = sets.select("doc_id", "n_shingles", F.explode(F.arrays_zip("prefix", "parts")).alias("p")).select(
         "doc_id", "n_shingles", F.col("p.prefix").alias("shingle"), F.col("p.parts").alias("part"))
     by_size = Window.partitionBy("shingle", "part").orderBy("n_shingles", "doc_id")
-    near = work.store(posted.select(
-        "shingle", "part", "doc_id", F.lag("doc_id").over(by_size).alias("other"),
-        (F.col("n_shingles") * percent <= F.lag("n_shingles").over(by_size) * 100).alias("close"))
-        .where("close or (part >= 0 and other is null)"), "near")
-    heads = near.where("other is null").select(
-        "doc_id", F.lag("doc_id").over(Window.partitionBy("shingle").orderBy("part")).alias("other"))
-    return connected_components(
-        near.where("close").select("doc_id", "other").unionByName(heads.dropna()), work)
+    near = work.store(posted.withColumn(
+        "gap", F.coalesce(F.col("n_shingles") * percent > F.lag("n_shingles").over(by_size) * 100, F.lit(False)).cast("int"))
+        .withColumn("run", F.sum("gap").over(by_size))
+        .select("shingle", "part", "doc_id", F.min("doc_id").over(Window.partitionBy("shingle", "part", "run")).alias("other"))
+        .where("doc_id != other or part >= 0"), "near")
+    heads = near.where("part >= 0 and doc_id = other").select(
+        "doc_id", F.min("doc_id").over(Window.partitionBy("shingle")).alias("other"))
+    return connected_components(near.where("doc_id != other").select("doc_id", "other").unionByName(heads), work)
 
 
 def cluster_blocks(clusters: DataFrame, classes: DataFrame, work: Workspace) -> DataFrame:
