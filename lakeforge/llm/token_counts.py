@@ -29,9 +29,8 @@ from lakeforge.llm.byte_bpe import read_file
 from lakeforge.llm.units import per_worker
 
 CHUNK_CHARS = 1 << 16
-_SPACES = str.maketrans("\t\n\v\f\r", "     ")
 #: The machine and the word counts are compiled anew once they hold this many entries.
-LIMIT = 400_000
+LIMIT = 800_000
 
 
 def byte_symbols() -> list[str]:
@@ -102,9 +101,11 @@ class WordMachine:
     def merge(self, parts: list[str]) -> list[str]:
         """Tokens of a short sequence of symbols by the merge rules."""
         while len(parts) > 1:
-            rank, at = min((self.ranks.get(pair, len(self.ranks)), i) for i, pair in enumerate(zip(parts, parts[1:])))
+            ranks = [self.ranks.get(pair, len(self.ranks)) for pair in zip(parts, parts[1:])]
+            rank = min(ranks)
             if rank == len(self.ranks):
                 break
+            at = ranks.index(rank)
             parts = [*parts[:at], parts[at] + parts[at + 1], *parts[at + 2:]]
         return parts
 
@@ -173,6 +174,8 @@ class TokenCounter:
 
     def count_word(self, word: str) -> int:
         """Tokens of a text without white space."""
+        if word.isascii() and word.isprintable() and not self.special.search(word):
+            return sum(map(self.machine.count, self.pieces(word.lower())))  # already normal, and its own byte symbols
         count = len(self.special.findall(word))
         for part in self.special.split(word):
             for piece in self.pieces(self.normalize(part)) if part else ():
@@ -180,7 +183,7 @@ class TokenCounter:
         return count
 
     def _count_words(self, words: list[str]) -> int:
-        new = {w for w in words if w not in self.known}
+        new = set(words).difference(self.known)
         if len(self.known) + len(new) > LIMIT:
             self.known, new = {}, set(words)
         if len(self.machine.states) > LIMIT:
@@ -189,7 +192,9 @@ class TokenCounter:
         return sum(map(self.known.__getitem__, words))
 
     def effect(self, chunk: str) -> Effect:
-        words = chunk.translate(_SPACES).split(" ")
+        for space in "\t\n\v\f\r":
+            chunk = chunk.replace(space, " ")
+        words = chunk.split(" ")
         if len(words) == 1:
             return Effect(chunk, 0, None)
         return Effect(words[0], self._count_words([w for w in words[1:-1] if w]), words[-1])
