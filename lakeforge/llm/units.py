@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from itertools import islice
 
 _CUT = re.compile(r"(?= \S)")
 
@@ -35,10 +36,11 @@ def cut_units(text: str) -> list[str]:
 class UnitMemo:
     """Encodes texts through a bounded table of units already encoded.
 
-    ``compute`` turns distinct units into their packed values, many at a time.
+    ``compute`` turns distinct units into their packed values, many at a time.  A full table
+    keeps the half that it met first, which holds the most frequent units.
     """
 
-    def __init__(self, compute: Callable[[list[str]], list[bytes]], limit: int = 500_000):
+    def __init__(self, compute: Callable[[list[str]], list[bytes]], limit: int = 1_000_000):
         self.compute = compute
         self.limit = limit
         self.known: dict[str, bytes] = {}
@@ -52,7 +54,7 @@ class UnitMemo:
             units = [u if runs.isdisjoint(u) else cut_units(t or "") for u, t in zip(units, texts, strict=True)]
         if runs or len(self.known) + len(missing) > self.limit:
             if len(self.known) + len(missing) > self.limit:
-                self.known = {}
+                self.known = dict(islice(self.known.items(), max(0, min(self.limit // 2, self.limit - len(missing)))))
             missing = {u for u in set().union(*units) if u not in self.known}
         new = list(missing)
         self.known.update(zip(new, self.compute(new), strict=True))
