@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeforge.llm.components import connected_components
+from lakeforge.llm.numbering import number_within
 from lakeforge.llm.shingles import shingle_sets
 from lakeforge.llm.storage import Workspace
 
@@ -256,11 +257,15 @@ def cluster_blocks(clusters: DataFrame, classes: DataFrame, work: Workspace) ->
     A cluster has a block for every ``BLOCK_SETS`` sets, in the order of their size.  Pivot
     sets belong to all blocks.
     """
-    by_size = Window.partitionBy("cluster").orderBy("size", "doc_id")
     turn = Window.partitionBy("cluster").orderBy(F.xxhash64(F.col("doc_id") + 1), "doc_id")
-    members = work.store(clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")).join(
-        classes.select("doc_id", F.col("n_shingles").alias("size")), "doc_id").withColumn(
-        "block", F.floor((F.row_number().over(by_size) - 1) / BLOCK_SETS).cast("int")), "members")
+    smaller = Window.partitionBy("cluster").orderBy("size").rowsBetween(Window.unboundedPreceding, -1)
+    sized = work.store(clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")).join(
+        classes.select("doc_id", F.col("n_shingles").alias("size")), "doc_id"), "sized")
+    starts = sized.groupBy("cluster", "size").agg(F.count(F.lit(1)).alias("sets")).select(
+        "cluster", "size", F.coalesce(F.sum("sets").over(smaller), F.lit(0)).alias("start"))
+    members = work.store(number_within(sized, ["cluster", "size"], [F.col("doc_id")], "place", work, sized.count()).join(
+        starts, ["cluster", "size"]).select(
+        "doc_id", "size", "cluster", F.floor((F.col("start") + F.col("place")) / BLOCK_SETS).cast("int").alias("block")), "members")
     counts = members.groupBy("cluster").agg((F.max("block") + 1).alias("count"))
     pivots = members.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= PIVOTS).select(
         "doc_id", F.lit(True).alias("chosen"))
