@@ -45,22 +45,31 @@ def purge_invalid_rows(df: DataFrame, predicate: Column, day_column: str | None
 
 def delete_cascade(child: DataFrame, deleted_keys: DataFrame, fk: str,
                    key: str | None = None) -> DataFrame:
-    """Children whose ``fk`` is not among the deleted parent keys (NULL keys stay)."""
+    """Children whose ``fk`` is not among the deleted parent keys.
+
+    Rows with a NULL key stay; they skip the join, where they would all meet in one task.
+    """
     key = key or deleted_keys.columns[0]
     gone = deleted_keys.select(F.col(key).alias("_deleted_key")).distinct()
-    return child.join(gone, child[fk] == gone["_deleted_key"], "left_anti")
+    keyed = child.where(F.col(fk).isNotNull())
+    return keyed.join(gone, F.col(fk) == F.col("_deleted_key"), "left_anti").unionByName(
+        child.where(F.col(fk).isNull()))
 
 
 def delete_set_null(child: DataFrame, deleted_keys: DataFrame, fk: str,
                     key: str | None = None) -> DataFrame:
-    """Every child row, with ``fk`` cleared where it names a deleted parent."""
+    """Every child row, with ``fk`` cleared where it names a deleted parent.
+
+    Rows without a key skip the join, where they would all meet in one task.
+    """
     key = key or deleted_keys.columns[0]
     gone = deleted_keys.select(F.col(key).alias("_deleted_key")).distinct()
-    marked = child.join(gone, child[fk] == gone["_deleted_key"], "left")
+    marked = child.where(F.col(fk).isNotNull()).join(gone, F.col(fk) == F.col("_deleted_key"), "left")
     fk_type = child.schema[fk].dataType
     return marked.select(*[
         F.when(F.col("_deleted_key").isNotNull(), F.lit(None).cast(fk_type))
-        .otherwise(F.col(fk)).alias(fk) if c == fk else F.col(c) for c in child.columns])
+        .otherwise(F.col(fk)).alias(fk) if c == fk else F.col(c) for c in child.columns]).unionByName(
+        child.where(F.col(fk).isNull()))
 
 
 def removed_keys(before: DataFrame, after: DataFrame, key: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lakeforge.operators import history as H
 from lakeforge.plans.medallion.layers import LOAD_TS
+from lakeforge.session import run_dir
 from lakeforge.sources.tables import read_table
 
 KEYS = ["client_id"]
@@ -73,11 +74,16 @@ def load_history_incrementally(spark: SparkSession, extracts: DataFrame, target:
 # --- (spark, root) entry points ----------------------------------------------
 
 def customer_history_load_job(spark: SparkSession, root: str) -> DataFrame:
-    return customer_history(read_table(spark, root, "customer_extracts"))[0]
+    """Writes the dimension and, beside it, the rejected rows; returns the dimension."""
+    out = run_dir(spark, "customer-history")
+    dimension, rejects = customer_history(read_table(spark, root, "customer_extracts"))
+    rejects.write.parquet(f"{out}/rejects")
+    dimension.write.parquet(f"{out}/dimension")
+    return spark.read.schema(dimension.schema).parquet(f"{out}/dimension")
 
 
 def scd2_current_job(spark: SparkSession, root: str) -> DataFrame:
-    return H.scd2_current(customer_history_load_job(spark, root))
+    return H.scd2_current(customer_history(read_table(spark, root, "customer_extracts"))[0])
 
 
 def scd2_initial_job(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeforge.session import path_exists
 from lakeforge.sources.csv_io import (csv_dated_export, csv_scan, csv_tolerant_load,
                                       snapshot_path)
 from lakeforge.sources.schemas import JSON_COLUMNS, media_schema
@@ -24,11 +25,6 @@ EXPORT_ORDER = ["users", "content", "episodes", "viewing_sessions", "ratings",
                 "subscription_events", "search_queries", "episode_viewing"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def export_snapshot(spark: SparkSession, tables: dict[str, DataFrame], root: str,
                     day: dt.date = DEFAULT_DAY) -> DataFrame:
     """Export every table; returns ``(table_name, day, exported_rows, written)``."""
@@ -59,7 +55,7 @@ def load_snapshot(spark: SparkSession, root: str, target: str, day: dt.date = DE
     first = True
     for name in tables:
         path = snapshot_path(root, name, day)
-        if not _exists(spark, path):
+        if not path_exists(spark, path):
             out.append((name, 0, 0))
             continue
         loaded, rejects = csv_tolerant_load(spark, path, media_schema(name), name, load_ts,
@@ -82,7 +78,7 @@ def landing_completeness(spark: SparkSession, root: str, day: dt.date = DEFAULT_
                          expected=MEDIA_TABLES) -> DataFrame:
     """Per expected table: non-empty data files under ``<table>/<day>/``."""
     folders = [snapshot_path(root, t, day) for t in expected]
-    present = [p for p in folders if _exists(spark, p)]
+    present = [p for p in folders if path_exists(spark, p)]
     wanted = spark.createDataFrame([(t,) for t in expected], "table_name string")
     if present:
         files = (spark.read.format("binaryFile").load(present).select("path", "length"))

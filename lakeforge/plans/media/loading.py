@@ -21,7 +21,7 @@ from lakeforge.operators.dedup import latest_per_key
 from lakeforge.operators.relations import (delete_cascade, delete_set_null, purge_invalid_rows,
                                            removed_keys)
 from lakeforge.plans.media.staging import USER_COLUMNS, latest_user_rows, stg_users
-from lakeforge.session import run_dir
+from lakeforge.session import path_exists, run_dir
 from lakeforge.sources.partitions import write_partitioned
 from lakeforge.sources.tables import read_table
 
@@ -33,6 +33,10 @@ def load_date() -> F.Column:
     return F.to_date("_loaded_at")
 
 
+def _midnight(day: dt.date) -> F.Column:
+    return F.lit(day.isoformat()).cast("timestamp_ntz")
+
+
 def clean_rows(rows: DataFrame) -> DataFrame:
     """Non-positive durations removed (NULL stays); identical rows kept once."""
     return purge_invalid_rows(rows, F.col("duration_seconds") <= 0).dropDuplicates()
@@ -51,13 +55,8 @@ def cleanup_all_days(sessions: DataFrame) -> DataFrame:
     return clean_rows(sessions.where(dated)).unionByName(sessions.where(~dated))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
-
-
 def _finished_days(spark: SparkSession, progress: str) -> set:
-    if not _exists(spark, progress):
+    if not path_exists(spark, progress):
         return set()
     return {r[0] for r in spark.read.parquet(progress).select("day").distinct().collect()}
 
@@ -79,7 +78,7 @@ def media_backfill(spark: SparkSession, sessions: DataFrame, target: str,
     todo = [d for d in days if d not in done]
     groups = [todo[i:i + days_per_job] for i in range(0, len(todo), days_per_job)]
     def result() -> DataFrame:
-        if not _exists(spark, data):
+        if not path_exists(spark, data):
             return sessions.limit(0)
         schema = sessions.withColumn(LOAD_DATE, F.lit(None).cast("date")).schema
         return spark.read.schema(schema).parquet(data).drop(LOAD_DATE)
@@ -87,7 +86,9 @@ def media_backfill(spark: SparkSession, sessions: DataFrame, target: str,
     for n, group in enumerate(groups):
         if stop_after is not None and n >= stop_after:
             return result()
-        rows = sessions.where(load_date().isin(*group))
+        loaded = F.col("_loaded_at")  # a plain range reaches the scan, the list of days does not
+        within = (loaded >= _midnight(group[0])) & (loaded < _midnight(group[-1] + dt.timedelta(days=1)))
+        rows = sessions.where(within & load_date().isin(*group))
         write_partitioned(clean_rows(rows).withColumn(LOAD_DATE, load_date()), data, LOAD_DATE)
         spark.createDataFrame([(d,) for d in group], "day date").write.mode("append").parquet(progress)
     undated = sessions.where(F.col("_loaded_at").isNull()).withColumn(

@@ -22,12 +22,26 @@ from lakeforge.sources.layers import layer_scan, layer_write, materialize
 from lakeforge.sources.tables import MEDIA_TABLES, read_table
 
 STAR_TABLES = ["dim_customer", "dim_product", "dim_calendar", "fact_sales"]
+FACT_KEYS = ["id_client_dim", "id_produit_dim", "id_date_dim"]
 
 
 class UnresolvedKeysError(ValueError):
     """The fact has rows whose customer, product or date lookup failed."""
 
 
+def _publish_dimensions(spark: SparkSession, root: str, out_root: str, fmt: str) -> DataFrame:
+    """Replace the three dimensions; returns the facts resolved against them as written."""
+    layer_write(star.dim_customer(read_table(spark, root, "customer_extracts")), out_root,
+                "star", "dim_customer", fmt)
+    layer_write(star.dim_product(read_table(spark, root, "products")), out_root, "star",
+                "dim_product", fmt)
+    layer_write(star.dim_calendar(spark), out_root, "star", "dim_calendar", fmt)
+    dims = {n: layer_scan(spark, out_root, "star", n, fmt) for n in STAR_TABLES[:3]}
+    return star.resolved_facts(read_table(spark, root, "order_lines"),
+                               read_table(spark, root, "shop_orders"), dims["dim_customer"],
+                               dims["dim_product"], dims["dim_calendar"])
+
+
 def retail_star_refresh(spark: SparkSession, root: str, out_root: str,
                         fmt: str = "parquet") -> DataFrame:
     """Rebuild the three dimensions, then the fact, each replacing its previous version.
@@ -36,15 +50,7 @@ def retail_star_refresh(spark: SparkSession, root: str, out_root: str,
     NULL the job raises :class:`UnresolvedKeysError` with the three NULL
     counts and writes no fact; the dimensions already written stay.
     """
-    layer_write(star.dim_customer(read_table(spark, root, "customer_extracts")), out_root,
-                "star", "dim_customer", fmt)
-    layer_write(star.dim_product(read_table(spark, root, "products")), out_root, "star",
-                "dim_product", fmt)
-    layer_write(star.dim_calendar(spark), out_root, "star", "dim_calendar", fmt)
-    dims = {n: layer_scan(spark, out_root, "star", n, fmt) for n in STAR_TABLES[:3]}
-    facts = star.resolved_facts(read_table(spark, root, "order_lines"),
-                                read_table(spark, root, "shop_orders"), dims["dim_customer"],
-                                dims["dim_product"], dims["dim_calendar"])
+    facts = _publish_dimensions(spark, root, out_root, fmt)
     audit = fact_null_key_audit(facts).first()
     if audit.null_client_keys or audit.null_product_keys or audit.null_date_keys:
         raise UnresolvedKeysError(
@@ -54,6 +60,22 @@ def retail_star_refresh(spark: SparkSession, root: str, out_root: str,
     return labelled_counts({n: layer_scan(spark, out_root, "star", n, fmt) for n in STAR_TABLES})
 
 
+def retail_star_quarantine_refresh(spark: SparkSession, root: str, out_root: str,
+                                   fmt: str = "parquet") -> DataFrame:
+    """Like :func:`retail_star_refresh`, but facts with a NULL key don't stop the run.
+
+    They go to the table ``sales_quarantine`` with the names of the missing keys as
+    ``reason``; all other facts are published.  Returns the row count of each table.
+    """
+    facts = _publish_dimensions(spark, root, out_root, fmt)
+    missing = F.concat_ws(", ", *[F.when(F.col(k).isNull(), k) for k in FACT_KEYS])
+    layer_write(facts.withColumn("reason", missing).where("reason != ''"), out_root, "star",
+                "sales_quarantine", fmt)
+    layer_write(star.fact_sales(facts.dropna(subset=FACT_KEYS)), out_root, "star", "fact_sales", fmt)
+    return labelled_counts({n: layer_scan(spark, out_root, "star", n, fmt)
+                            for n in [*STAR_TABLES, "sales_quarantine"]})
+
+
 def media_daily_refresh(spark: SparkSession, root: str, out_root: str,
                         day: dt.date = dt.date(2024, 7, 1), load_ts=None) -> DataFrame:
     """Clean the day's staged sessions, publish staging views, core tables and
@@ -96,5 +118,9 @@ def retail_star_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     return retail_star_refresh(spark, root, run_dir(spark, "star"))
 
 
+def retail_star_quarantine_refresh_job(spark: SparkSession, root: str) -> DataFrame:
+    return retail_star_quarantine_refresh(spark, root, run_dir(spark, "star"))
+
+
 def media_daily_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     return media_daily_refresh(spark, root, run_dir(spark, "media"))

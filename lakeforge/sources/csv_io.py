@@ -18,6 +18,8 @@ from pyspark.sql.types import (ArrayType, BooleanType, DateType, DecimalType, In
                                LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
+from lakeforge.session import path_exists
+
 TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 CORRUPT = "_corrupt_record"
 # A quoted empty field reads as this marker, so it stays apart from NULL (an
@@ -50,10 +52,12 @@ def csv_dated_export(df: DataFrame, root: str, table: str, day: dt.date,
                      files: int | None = None) -> tuple[int, bool]:
     """Write ``df`` under ``root/table/day/``; returns (rows written, written).
 
-    An empty table writes no folder.  The row count is observed during the
-    write itself, so the data is scanned once.
+    An empty table writes no folder, but replaces rows exported earlier that day.  The row
+    count is observed during the write itself, so the data is scanned once.
     """
     if df.isEmpty():
+        if path_exists(df.sparkSession, snapshot_path(root, table, day)):
+            for_csv(df).write.mode("overwrite").csv(snapshot_path(root, table, day))
         return 0, False
     obs = Observation(f"export_{table}")
     out = for_csv(df).observe(obs, F.count(F.lit(1)).alias("rows"))

@@ -31,6 +31,9 @@ def partition_count(spark: SparkSession, target: str, column: str, day: dt.date)
 
 
 def write_partitioned(df: DataFrame, target: str, column: str) -> None:
-    """Overwrite only the partitions present in ``df`` (dynamic overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Overwrite only the partitions present in ``df`` (dynamic overwrite).
+
+    Rows are gathered by partition first, so a partition gets few files of a good size.
+    """
+    (df.hint("rebalance", F.col(column)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(target))

@@ -134,3 +134,10 @@ def test_materialize_view_and_table(spark, sf0001, scratch):
                         location=f"{scratch}/marts/content_titles",
                         database_location=f"{scratch}/marts")
     assert table.count() == df.count() and os.path.exists(f"{scratch}/marts/content_titles")
+
+
+def test_export_of_an_emptied_table_replaces_the_earlier_rows(spark, scratch):
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "id long, name string")
+    assert csv_dated_export(rows, scratch, "emptied", DAY) == (2, True)
+    assert csv_dated_export(rows.limit(0), scratch, "emptied", DAY) == (0, False)
+    assert csv_scan(spark, f"{scratch}/emptied/{DAY.isoformat()}", rows.schema).count() == 0

@@ -47,3 +47,11 @@ def test_media_daily_refresh_publishes_every_model(spark, sf0001, scratch):
     assert report.count() == 44
     assert spark.table("staging_stg_users").count() == [r.row_count for r in rows
                                                         if r.model == "stg_users"][0]
+
+
+def test_facts_with_unknown_keys_go_to_quarantine(spark, sf001, scratch):
+    counts = dict(pipelines.retail_star_quarantine_refresh(spark, sf001, f"{scratch}/quarantined").collect())
+    facts = star.RetailStar(spark, sf001).resolved_facts
+    unknown = facts.where(" or ".join(f"{k} is null" for k in pipelines.FACT_KEYS)).count()
+    assert counts["sales_quarantine"] == unknown > 0
+    assert counts["fact_sales"] + unknown == facts.count()
