@@ -2,13 +2,16 @@
 
 Each source first gives as many full passes over its documents as fit its target.  The
 rest is a subset-sum problem over document lengths: of every length, the same share of
-documents is taken, and what is still missing is fitted by bounded-knapsack dynamic
-programming over the lengths and the documents left.  Only counts per length leave the
-executors; which documents of a length are taken is decided by a seeded hash.
+documents is taken, seeded draws settle the fractions, and the few words still missing are
+fitted by bounded-knapsack dynamic programming over the lengths and the documents left.
+Only counts per length leave the executors; which documents of a length are taken is
+decided by a seeded hash.
 """
 
 from __future__ import annotations
 
+import random
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +19,9 @@ from pyspark.sql import functions as F
 from lakeforge.llm.numbering import number_within
 from lakeforge.llm.storage import Workspace
 
-#: Largest remainder, in words, that dynamic programming fits; above it, the longest
-#: documents that still fit are added one by one.
-FITTED_WORDS = 1 << 15
+#: Dynamic programming fits the words of so many documents of mean length; more only if
+#: fewer do not meet the target.
+FITTED_DOCUMENTS = (1, 4, 16, 64)
 
 
 def source_targets(sizes: dict[str | None, int], weights: list[int], share: float, limit: float) -> dict[str | None, float]:
@@ -45,38 +48,76 @@ def source_targets(sizes: dict[str | None, int], weights: list[int], share: floa
     return targets
 
 
-def fit_subset(counts: dict[int, int], budget: int) -> dict[int, int]:
-    """How many documents of each length to take so that their lengths sum near ``budget``.
+def take_share(counts: dict[int, int], budget: int, documents: int, draw: random.Random) -> tuple[dict[int, int], int]:
+    """Documents to take of each length, with equal chances, and the words still missing.
 
-    ``counts`` has the documents of each positive length.  The sum never exceeds the budget.
+    Of every length, the same share is taken.  The fractions of documents lost by rounding
+    decide, with a random order, which lengths give one more.  At most the words of about
+    ``documents`` documents are missing, unless all are taken.
+    """
+    taken, left = dict.fromkeys(sorted(counts), 0), budget
+    while True:
+        free = {length: counts[length] - n for length, n in taken.items() if length <= left and n < counts[length]}
+        total = sum(length * n for length, n in free.items())
+        few = documents * total // max(1, sum(free.values()))
+        if left <= few or not free:
+            return taken, left
+        share = min(left, total)
+        due = {length: n * share % total / total for length, n in free.items()}
+        for length, n in free.items():
+            taken[length] += n * share // total
+            left -= n * share // total * length
+        for length in sorted(free, key=lambda x: draw.random() / (due[x] + 1e-9)):
+            if left <= few:
+                break
+            if length <= left and taken[length] < counts[length]:
+                taken[length] += 1
+                left -= length
+
+
+def fill_up(spare: dict[int, int], left: int) -> dict[int, int]:
+    """Documents of each length whose lengths come as near to ``left`` as possible.
+
+    Lengths are tried in the order of ``spare``, until the sum can be met.
     """
-    total = sum(length * n for length, n in counts.items())
-    if budget >= total:
-        return dict(counts)
-    taken = {length: n * budget // total for length, n in counts.items()}
-    left = budget - sum(length * n for length, n in taken.items())
-    for length in sorted(counts, reverse=True):
-        if left <= FITTED_WORDS:
-            break
-        more = min(counts[length] - taken[length], (left - FITTED_WORDS) // length + 1, left // length)
-        taken[length] += more
-        left -= more * length
     mask = (1 << (left + 1)) - 1
     steps, reached = [], 1  # bit i is set if a sum of i can be reached
-    for length in sorted(counts):
-        spare, part = min(counts[length] - taken[length], left // length), 1
-        while spare and not reached >> left & 1:
-            part = min(part, spare)
-            steps.append((length, part, reached))
-            reached |= reached << (length * part) & mask
-            spare -= part
+    for length, n in spare.items():
+        n, part = min(n, left // length), 1
+        while n and not reached >> left & 1:
+            part = min(part, n)
+            grown = reached | reached << (length * part) & mask
+            if grown != reached:
+                steps.append((length, part, reached))
+            reached = grown
+            n -= part
             part *= 2
-    at = reached.bit_length() - 1
+    at, more = reached.bit_length() - 1, dict.fromkeys(spare, 0)
     for length, part, before in reversed(steps):
         if not before >> at & 1:
-            taken[length] += part
+            more[length] += part
             at -= length * part
-    return taken
+    return more
+
+
+def fit_subset(counts: dict[int, int], budget: int, seed: int = 0) -> dict[int, int]:
+    """How many documents of each length to take so that their lengths sum near ``budget``.
+
+    ``counts`` has the documents of each positive length.  The sum never exceeds the budget.
+    Short and long documents have about the same chance; ``seed`` decides among them.
+    """
+    best, least = {}, budget + 1
+    for documents in FITTED_DOCUMENTS:
+        draw = random.Random(seed)
+        taken, left = take_share(counts, budget, documents, draw)
+        lengths = draw.sample(list(taken), len(taken))
+        more = fill_up({length: counts[length] - taken[length] for length in lengths}, left)
+        missing = left - sum(length * n for length, n in more.items())
+        if missing < least:
+            best, least = {length: n + more[length] for length, n in taken.items()}, missing
+        if not missing:
+            break
+    return best
 
 
 def mix_sources(docs: DataFrame, weights: list[int], share: float = 1.0, limit: float = 2.0, seed: int = 0) -> DataFrame:
@@ -102,7 +143,7 @@ def mix_sources(docs: DataFrame, weights: list[int], share: float = 1.0, limit:
         passes = int(targets[source] // max(1, sizes[source]))
         counts = dict(zip(lengths["size"].tolist(), lengths["count"].tolist(), strict=True))
         empty = counts.pop(0, 0)
-        extra = fit_subset(counts, round(targets[source] - passes * sizes[source]))
+        extra = fit_subset(counts, round(targets[source] - passes * sizes[source]), seed)
         plan = [(k, passes, n) for k, n in extra.items()] + [(0, 0, empty)]
         return pd.DataFrame(plan, columns=["size", "passes", "extra"]).assign(
             source=source, source_size=sizes[source], target=targets[source])

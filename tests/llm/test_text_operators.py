@@ -95,6 +95,19 @@ def test_fitted_subset_comes_as_near_as_possible():
         assert budget - max(counts) < sum(k * n for k, n in taken.items()) <= budget
 
 
+@pytest.mark.parametrize("documents", [60, 600])
+def test_fitted_subset_takes_short_and_long_documents_alike(documents):
+    counts = {100 + 7 * i: 1 for i in range(documents)}
+    budget = sum(counts) // 2
+    subsets = [fit_subset(counts, budget), *(fit_subset(counts, budget, seed) for seed in range(1, 40))]
+    assert all(sum(k * n for k, n in taken.items()) == budget for taken in subsets)
+    lengths = sorted(counts)
+    for start in range(0, documents, documents // 4):
+        part = lengths[start: start + documents // 4]
+        assert 0.4 < sum(taken[k] for taken in subsets for k in part) / len(part) / len(subsets) < 0.6
+    assert len({tuple(taken[k] for k in lengths) for taken in subsets}) == len(subsets)
+
+
 def test_mix_meets_targets_and_repeats(spark):
     rng = random.Random(1)
     rows = [(i, " ".join("w" * rng.randint(1, 60)), rng.choice(["a", "a", "b", None])) for i in range(600)] + [(900, None, "a")]
