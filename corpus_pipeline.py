@@ -30,16 +30,30 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return drop_boilerplate(docs, "source")
 
 
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs``, stored with a unique ``_row``, since a doc_id can be NULL or repeated."""
+    return Workspace(spark, "corpus-rows").store(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near copies; 5-word shingles, similarity 0.8."""
-    others = similar_groups(docs, width=5, percent=80).where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """The first document of each group of near copies; 5-word shingles, similarity 0.8.
+
+    Documents follow their doc_id; those without one come last.
+    """
+    rows = with_row_keys(spark, docs)
+    groups = similar_groups(rows.select(F.col("_row").alias("doc_id"), "text"), width=5, percent=80).select(
+        F.col("doc_id").alias("_row"), "component_id")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"), "_row")
+    first = rows.select("_row", place.alias("place")).join(groups, "_row").groupBy("component_id").agg(
+        F.min("place").alias("place")).select("place._row")
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it, from never to twice."""
-    copies = mix_sources(docs, SOURCE_WEIGHTS, share=1.5, limit=2.0).groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    return docs.join(copies.where("_copies > 0"), "doc_id").withColumn(
+    rows = with_row_keys(spark, docs)
+    copies = mix_sources(rows, SOURCE_WEIGHTS, share=1.5, limit=2.0, keys=("_row",)).select("_row", F.col("copies").alias("_copies"))
+    return rows.join(copies.where("_copies > 0"), "_row").withColumn(
         "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
 
 

@@ -120,19 +120,22 @@ def fit_subset(counts: dict[int, int], budget: int, seed: int = 0) -> dict[int,
     return best
 
 
-def mix_sources(docs: DataFrame, weights: list[int], share: float = 1.0, limit: float = 2.0, seed: int = 0) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: list[int], share: float = 1.0, limit: float = 2.0, seed: int = 0,
+                keys: tuple[str, ...] = ()) -> DataFrame:
     """(doc_id, size, source_size, target, taken, copies) for each row of ``docs``.
 
     ``size`` counts the words of the text, 0 for NULL.  ``copies`` is how often the mix takes
     the document and ``taken`` the words that it adds; no document is taken more than
     ``limit`` times, rounded up.  Documents without words are taken once.  Reruns take the
-    same documents.  Rows that repeat a doc_id are chosen each on its own.  Other columns
-    are ignored.
+    same documents.  Rows that repeat a doc_id, or have none, are chosen each on its own;
+    columns named in ``keys`` are returned too and can tell them apart.  Other columns are
+    ignored.
     """
     work = Workspace(docs.sparkSession, "source-mix")
     sized = work.store(docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
-        F.coalesce(F.regexp_count("text", F.lit(r"[^ \t-\r]+")), F.lit(0)).cast("long").alias("size")), "sized")
+        F.coalesce(F.regexp_count("text", F.lit(r"[^ \t-\r]+")), F.lit(0)).cast("long").alias("size"),
+        F.xxhash64("text").alias("_text"), *keys), "sized")
     sources = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("rows")).collect()
     sizes = {r["source"]: r["size"] for r in sources}
     targets = source_targets(sizes, weights, share, limit)
@@ -150,9 +153,9 @@ def mix_sources(docs: DataFrame, weights: list[int], share: float = 1.0, limit:
 
     plan = work.store(sized.groupBy("source", "size").count().groupBy("source").applyInPandas(
         choose, "source string, size long, source_size long, target double, passes long, extra long"), "plan")
-    ranked = number_within(sized, ["source", "size"], [F.xxhash64(F.lit(seed), "doc_id"), F.col("doc_id")], "turn",
-                           work, sum(r["rows"] for r in sources))
+    ranked = number_within(sized, ["source", "size"], [F.xxhash64(F.lit(seed), "doc_id"), F.col("doc_id"), F.col("_text")],
+                           "turn", work, sum(r["rows"] for r in sources))
     plan = plan.withColumnsRenamed({"source": "_source", "size": "_size"})
     return ranked.join(plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size"))).withColumn(
         "copies", F.col("passes") + (F.col("turn") < F.col("extra")).cast("long")).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies", *keys)
