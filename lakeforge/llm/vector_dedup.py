@@ -17,6 +17,7 @@ from math import isqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,24 +95,55 @@ class MultiIndex:
         return index
 
 
-def unit_vectors(column: pa.Array) -> np.ndarray:
+def unit_vectors(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     x = np.stack([np.frombuffer(v, np.float64) for v in column.to_pylist()])
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def link_block(asked: np.ndarray, x: np.ndarray, ids: np.ndarray, y: np.ndarray, copies: np.ndarray,
-               cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Edges (a, b) that connect the linked vectors of two sides, and the links of each ``asked``."""
-    row, col = np.nonzero((x @ y.T >= cosine) & (asked[:, None] != ids))
-    links = np.bincount(row, weights=copies[col], minlength=len(asked)).astype(np.int64)
-    left, right = asked.copy(), ids.copy()
+@dataclass
+class Side:
+    """Unit vectors that ask or answer in one block.
+
+    ``cells`` lists cells and ``owners`` the vector that each belongs to: the home cell of one
+    that asks, all cells that the search of one that answers visits.
+    """
+
+    ids: np.ndarray
+    x: np.ndarray
+    copies: np.ndarray
+    cells: np.ndarray
+    owners: np.ndarray
+
+    @classmethod
+    def of(cls, table: pa.Table) -> Side:
+        cells = table["cells"].combine_chunks()
+        return cls(table["id"].to_numpy(), unit_vectors(table["vector"]), table["copies"].to_numpy(),
+                   cells.flatten().to_numpy(), np.repeat(np.arange(len(cells)), cells.value_lengths().to_numpy()))
+
+
+def link_block(asked: Side, stored: Side, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Edges (a, b) that connect the linked vectors of two sides, and the links of each a.
+
+    A link counts for the vector that asks, and for the one that answers only if its own
+    search does not visit the other's home cell, so that each end counts it once.
+    """
+    row, col = np.nonzero((asked.x @ stored.x.T >= cosine) & (asked.ids[:, None] != stored.ids))
+    homes, home = np.unique(asked.cells, return_inverse=True)
+    visited = np.zeros((len(homes), len(stored.ids)), bool)
+    known = np.isin(stored.cells, homes)
+    visited[np.searchsorted(homes, stored.cells[known]), stored.owners[known]] = True
+    unseen = ~visited[home[row], col]
+    links = np.concatenate((
+        np.bincount(row, weights=stored.copies[col], minlength=len(asked.ids)),
+        np.bincount(col[unseen], weights=asked.copies[row[unseen]], minlength=len(stored.ids)))).astype(np.int64)
+    left, right = asked.ids.copy(), stored.ids.copy()
     while True:
         least = np.minimum(left[row], right[col])
         if (left[row] == least).all() and (right[col] == least).all():
             break
         np.minimum.at(left, row, least)
         np.minimum.at(right, col, least)
-    return np.concatenate((asked, ids)), np.concatenate((left, right)), np.concatenate((links, np.zeros(len(ids), np.int64)))
+    return np.concatenate((asked.ids, stored.ids)), np.concatenate((left, right)), links
 
 
 def near_duplicates(vectors: DataFrame, cosine: float = 0.95, recall: float = RECALL) -> DataFrame:
@@ -173,16 +205,17 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.95, recall: float = RE
     def every(n: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
 
-    questions = placed.withColumn("cell", F.explode("cells")).join(crowds, "cell").select(
-        "cell", block("asking").alias("q"), every("stored").alias("s"), "id", "copies", "vector", F.lit(True).alias("asks"))
+    questions = placed.select("*", F.col("cells")[0].alias("home"), F.explode("cells").alias("cell")).join(crowds, "cell").select(
+        "cell", block("asking").alias("q"), every("stored").alias("s"), "id", "copies", "vector", F.array("home").alias("cells"),
+        F.lit(True).alias("asks"))
     answers = placed.withColumn("cell", F.col("cells")[0]).join(crowds, "cell").select(
-        "cell", every("asking").alias("q"), block("stored").alias("s"), "id", "copies", "vector", F.lit(False).alias("asks"))
+        "cell", every("asking").alias("q"), block("stored").alias("s"), "id", "copies", "vector", "cells", F.lit(False).alias("asks"))
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        asks, ids = table["asks"].to_numpy(), table["id"].to_numpy()
-        x = unit_vectors(table["vector"].combine_chunks())
-        a, b, links = link_block(ids[asks], x[asks], ids[~asks], x[~asks], table["copies"].to_numpy()[~asks], cosine)
+        asked, stored = table.filter(table["asks"]), table.filter(pc.invert(table["asks"]))
+        if not asked.num_rows or not stored.num_rows:
+            return pa.table({name: pa.array([], pa.int64()) for name in ("a", "b", "links")})
+        a, b, links = link_block(Side.of(asked), Side.of(stored), cosine)
         some = (a != b) | (links > 0)
         return pa.table({"a": a[some], "b": b[some], "links": links[some]})
 

@@ -3,6 +3,7 @@
 import random
 import struct
 import zlib
+from collections import Counter
 
 import numpy as np
 import tiktoken
@@ -92,3 +93,19 @@ def test_near_vectors_equal_brute_force(spark):
     assert np.mean([got[i].component_id == reach[i].argmax() for i in range(len(x))]) > 0.95
     assert all(got[i].n_links == 0 and got[i].component_id == i for i in range(900, 906))
     assert near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<double>")).collect() == []
+
+
+def test_near_vectors_count_a_link_at_both_ends(spark):
+    rng = np.random.default_rng(5)
+    base = rng.standard_normal((1500, 8))
+    away = rng.standard_normal(base.shape)
+    away -= (away * base).sum(axis=1, keepdims=True) / (base**2).sum(axis=1, keepdims=True) * base
+    away *= np.linalg.norm(base, axis=1, keepdims=True) / np.linalg.norm(away, axis=1, keepdims=True)
+    x = np.concatenate([base, 0.96 * base + 0.28 * away])
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    docs = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = near_duplicates(docs, 0.955, recall=0.8).collect()
+    sizes = Counter(r.component_id for r in got)
+    assert all((r.n_links > 0) == (sizes[r.component_id] > 1) for r in got)
+    assert all(r.n_links < sizes[r.component_id] for r in got)
+    assert sum(r.n_links for r in got) % 2 == 0
