@@ -146,26 +146,9 @@ def link_block(asked: Side, stored: Side, cosine: float) -> tuple[np.ndarray, np
     return np.concatenate((asked.ids, stored.ids)), np.concatenate((left, right)), links
 
 
-def near_duplicates(vectors: DataFrame, cosine: float = 0.95, recall: float = RECALL) -> DataFrame:
-    """(vec_id, n_links, component_id, kept) for each row of ``vectors``.
-
-    Vectors link when their cosine in double precision is at least ``cosine``.  ``n_links``
-    counts the other vectors linked directly; ``component_id`` is the smallest vec_id
-    reachable by links and ``kept`` marks the vector of that id.  Vectors that are NULL,
-    zero, of another length than most, or hold NULL or non-finite values link with nothing.
-    Links reported are exact; about ``recall`` of those at the edge of similarity, and more
-    of the closer ones, are found.  Other columns are ignored.
-    """
+def linked_vectors(vectors: DataFrame, cosine: float, recall: float, work: Workspace) -> DataFrame:
+    """``near_duplicates`` of valid vectors that all have the same length."""
     spark = vectors.sparkSession
-    work = Workspace(spark, "near-duplicates")
-    given = vectors.select(F.col("vec_id").cast("long").alias("vec_id"),
-                           F.col("embedding").cast("array<double>").alias("embedding"))
-    finite = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    usable = given.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda v: v != 0))
-    common = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    alone = [F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept")]
-    if common is None or common["n"] < 2:
-        return given.select("vec_id", *alone)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,8 +156,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.95, recall: float = RE
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([r.tobytes() for r in rows], pa.binary())],
                                              names=["vec_id", "vector"])
 
-    packed = work.store(usable.where(F.size("embedding") == common["n"]).mapInArrow(
-        pack, "vec_id long, vector binary"), "packed")
+    packed = work.store(vectors.mapInArrow(pack, "vec_id long, vector binary"), "packed")
     classes = work.store(packed.groupBy("vector").agg(
         F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")), "classes")
     count = classes.count()
@@ -226,9 +208,30 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.95, recall: float = RE
     summary = work.store(classes.join(links, "id", "left").join(groups, "id", "left").select(
         "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "id").alias("component_id")), "summary")
-    linked = packed.join(summary, "vector").select(
+    return packed.join(summary, "vector").select(
         "vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
-    others = given.where(~F.coalesce(
-        F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda v: v != 0)
-        & (F.size("embedding") == common["n"]), F.lit(False)))
-    return linked.unionByName(others.select("vec_id", *alone))
+
+
+def near_duplicates(vectors: DataFrame, cosine: float = 0.95, recall: float = RECALL) -> DataFrame:
+    """(vec_id, n_links, component_id, kept) for each row of ``vectors``.
+
+    Vectors link when their cosine in double precision is at least ``cosine``.  ``n_links``
+    counts the other vectors linked directly; ``component_id`` is the smallest vec_id
+    reachable by links and ``kept`` marks the vector of that id.  Vectors that are NULL,
+    zero, or hold NULL or non-finite values link with nothing, and others only with vectors
+    of the same length.  Links reported are exact; about ``recall`` of those at the edge of
+    similarity, and more of the closer ones, are found.  Other columns are ignored.
+    """
+    work = Workspace(vectors.sparkSession, "near-duplicates")
+    given = vectors.select(F.col("vec_id").cast("long").alias("vec_id"),
+                           F.col("embedding").cast("array<double>").alias("embedding"))
+    finite = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+    valid = F.coalesce(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda v: v != 0), F.lit(False))
+    size = F.size("embedding")
+    counts = given.where(valid).groupBy(size.alias("n")).count().where("count > 1").orderBy("n").collect()
+    sizes = [r["n"] for r in counts]
+    result = given.where(~(valid & size.isin(sizes))).select(
+        "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    for n in sizes:
+        result = result.unionByName(linked_vectors(given.where(valid & (size == n)), cosine, recall, work))
+    return result

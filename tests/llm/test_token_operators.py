@@ -109,3 +109,13 @@ def test_near_vectors_count_a_link_at_both_ends(spark):
     assert all((r.n_links > 0) == (sizes[r.component_id] > 1) for r in got)
     assert all(r.n_links < sizes[r.component_id] for r in got)
     assert sum(r.n_links for r in got) % 2 == 0
+
+
+def test_near_vectors_of_every_length(spark):
+    rows = [(i, [1.0, float(i), 2.0]) for i in range(0, 90, 9)] + [(100, [3.0, 4.0]), (101, [6.0, 8.0]), (102, [-4.0, 3.0]),
+            (103, [3.0, 4.0]), (110, [2.0]), (111, [5.0]), (112, [-1.0]), (120, [1.0] * 5)]
+    got = near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert len(got) == len(rows)
+    assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got if r.vec_id >= 100} == {
+        100: (2, 100, True), 101: (2, 100, False), 102: (0, 102, True), 103: (2, 100, False),
+        110: (1, 110, True), 111: (1, 110, False), 112: (0, 112, True), 120: (0, 120, True)}
