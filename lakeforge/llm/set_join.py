@@ -3,8 +3,8 @@
 The search is exact.  Equal sets are merged first.  Two sets that reach the threshold
 must share a shingle among the first few of each in any common order, so every set
 posts only that prefix, rare shingles first; sets that share a posting form a cluster
-of possible links.  Inside a cluster, the search asks for each set which others share
-at least the overlap that the threshold demands: it merges the short posting lists
+of possible links.  Inside a cluster, the search asks for a set which others share at
+least the overlap that the threshold demands, until all groups are known: it merges the short posting lists
 with a heap and probes the few longest ones by binary search.
 
 A cluster larger than ``BLOCK_SETS`` is searched in blocks.  All blocks share some
@@ -128,34 +128,22 @@ class Groups:
         self.parent[max(a, b)] = min(a, b)
 
 
-def similar_to(pivot: np.ndarray, hashes: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarray:
-    """Which of many sets, laid end to end, reach the similarity with one set."""
-    at = np.minimum(np.searchsorted(pivot, hashes), len(pivot) - 1)
-    shared = np.concatenate(([0], np.cumsum(pivot[at] == hashes)))
-    common = shared[bounds[1:]] - shared[bounds[:-1]]
-    return 100 * common >= percent * (np.diff(bounds) + len(pivot) - common)
-
-
 def link_sets(ids: list[int], sets: list[np.ndarray], percent: int, pivots: int = PIVOTS) -> Iterator[tuple[int, int]]:
     """Edges that connect exactly the sets connected by links, at most one per set.
 
-    The first ``pivots`` sets are compared with all others at once; only sets outside
-    the largest component found so far are then searched for.
+    Partners are searched for the first ``pivots`` sets, then for all others outside the
+    largest component found so far.
     """
-    groups = Groups(len(ids))
-    bounds = np.concatenate(([0], np.cumsum([len(s) for s in sets])))
-    hashes = np.concatenate(sets)
-    for p in range(min(pivots, len(ids))):
-        for other in np.flatnonzero(similar_to(sets[p], hashes, bounds, percent)).tolist():
-            groups.join(p, other)
-    roots = np.array([groups.root(i) for i in range(len(ids))])
-    largest = np.bincount(roots).argmax()
-    outside = [i for i in np.flatnonzero(roots != largest).tolist() if i >= pivots]
-    if outside:
-        search = OverlapSearch(sets)
-        for i in outside:
+    groups, search = Groups(len(ids)), OverlapSearch(sets)
+
+    def ask(asked: Iterable[int]) -> None:
+        for i in asked:
             for other in search.matches(sets[i], percent):
                 groups.join(i, other)
+
+    ask(range(min(pivots, len(ids))))
+    roots = np.array([groups.root(i) for i in range(len(ids))])
+    ask(i for i in np.flatnonzero(roots != np.bincount(roots).argmax()).tolist() if i >= pivots)
     for i in range(len(ids)):
         if groups.root(i) != i:
             yield ids[i], ids[groups.root(i)]

@@ -74,6 +74,14 @@ def test_overlap_search_finds_every_match():
             assert search.matches(query, percent) == want
 
 
+def test_small_groups_are_linked_by_overlap_search(monkeypatch):
+    asked, matches = [], set_join.OverlapSearch.matches
+    monkeypatch.setattr(set_join.OverlapSearch, "matches", lambda self, query, percent: asked.append(len(query)) or matches(self, query, percent))
+    sets = [np.arange(n, dtype=np.uint64) for n in (20, 19, 18, 5)]
+    assert list(set_join.link_sets([3, 4, 7, 9], sets, 90)) == [(4, 3), (7, 3)]
+    assert asked == [20, 19, 18, 5]
+
+
 @pytest.mark.parametrize("block_sets", [1000, 5])
 def test_groups_equal_brute_force(spark, monkeypatch, block_sets):
     monkeypatch.setattr(set_join, "BLOCK_SETS", block_sets)
