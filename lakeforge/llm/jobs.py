@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from lakeforge.llm import (
     byte_bpe,
     exact_dedup,
+    lexical_search,
     line_dedup,
     quality_neighbours,
+    repeated_passages,
     set_join,
     shards,
     source_mix,
@@ -88,3 +90,14 @@ def near_vectors_job(spark: SparkSession, root: str) -> DataFrame:
 def document_shards_job(spark: SparkSession, root: str) -> DataFrame:
     """All documents in 40 shards of nearly equal size, equal texts together."""
     return shards.balanced_shards(read_table(spark, root, "documents"), 40)
+
+
+def repeated_passages_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without its passages of 35 or more words that stand anywhere else."""
+    kept = repeated_passages.remove_repeated_passages(read_table(spark, root, "documents").select("doc_id", "text"), width=35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def lexical_search_job(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.ranked_search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), top=10)

@@ -32,13 +32,10 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _byte_values() -> np.ndarray:
-    values = mix(np.arange(1, 257, dtype=U64) * U64(0xD6E8FEB86659FD93))
-    values[ord("A"): ord("Z") + 1] = values[ord("a"): ord("z") + 1]
-    return values
-
-
-_VALUES = _byte_values()
+#: One value for each byte; in ``FOLDED_VALUES``, A-Z share those of a-z.
+EXACT_VALUES = mix(np.arange(1, 257, dtype=U64) * U64(0xD6E8FEB86659FD93))
+FOLDED_VALUES = EXACT_VALUES.copy()
+FOLDED_VALUES[ord("A"): ord("Z") + 1] = FOLDED_VALUES[ord("a"): ord("z") + 1]
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -54,23 +51,34 @@ def _power_table(base: int, length: int) -> np.ndarray:
     return table
 
 
-def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start offset and hash of every word of a byte array."""
+def word_spans(data: np.ndarray, outside: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end offset of every maximal run of bytes that ``outside`` doesn't mark."""
     inside = np.zeros(len(data) + 2, np.int8)
-    inside[1:-1] = ~_SPACE[data]
+    inside[1:-1] = ~outside[data]
     edges = np.flatnonzero(np.diff(inside))
-    starts, ends = edges[::2], edges[1::2]
+    return edges[::2], edges[1::2]
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = FOLDED_VALUES) -> np.ndarray:
+    """Hash of the bytes of each span; bytes with equal ``values`` count as the same."""
     sums = np.zeros(len(data) + 1, U64)
-    np.cumsum(_VALUES[data] * _power_table(_MULTIPLIER, len(data))[: len(data)], out=sums[1:])
+    np.cumsum(values[data] * _power_table(_MULTIPLIER, len(data))[: len(data)], out=sums[1:])
     hashes = (sums[ends] - sums[starts]) * _power_table(_INVERSE, len(data) + 1)[starts]
-    return starts, mix(hashes + (ends - starts).astype(U64))
+    return mix(hashes + (ends - starts).astype(U64))
+
+
+def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start offset and hash of every word of a byte array."""
+    starts, ends = word_spans(data)
+    return starts, span_hashes(data, starts, ends)
 
 
-def _batches(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
+def text_batches(texts: Iterable[str | bytes | None]) -> Iterator[list[bytes]]:
+    """The texts as UTF-8, as many at a time as are hashed together."""
     batch: list[bytes] = []
     size = 0
     for text in texts:
-        data = (text or "").encode("utf-8", "surrogatepass")
+        data = text if isinstance(text, bytes) else (text or "").encode("utf-8", "surrogatepass")
         if batch and size + len(data) > BATCH_BYTES:
             yield batch
             batch, size = [], 0
@@ -82,7 +90,7 @@ def _batches(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
 
 def shingle_sets(texts: Iterable[str | None], width: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text, in order."""
-    for batch in _batches(texts):
+    for batch in text_batches(texts):
         lengths = np.fromiter((len(x) + 1 for x in batch), np.int64, len(batch))
         bounds = np.concatenate(([0], np.cumsum(lengths)))
         starts, words = word_hashes(np.frombuffer(b"\n".join(batch) + b"\n", np.uint8))
