@@ -23,11 +23,13 @@ from pyspark.sql import functions as F
 from lakeforge.llm.storage import Workspace
 
 LETTERS = "A-Za-zÀ-ÿ"
-GROUPS = 12
+GROUPS = 20
 #: Words of one trie.
-TRIE_WORDS = 20_000
+TRIE_WORDS = 50_000
 #: Words looked up at the same time.
-STEP = 20_000
+STEP = 4_000
+#: Higher counts are taken as this one; counts that differ by one then still do, or are equal.
+MOST = 14
 
 #: Frequent letters come first, so that the first counts tell most words apart.
 _GROUP = np.arange(256) % GROUPS
@@ -52,7 +54,7 @@ class WordTable:
         self.lengths = np.fromiter(map(len, words), np.int64, len(words))
         self.starts = np.cumsum(self.lengths) - self.lengths
         at = np.repeat(np.arange(len(words)), self.lengths) * GROUPS + _GROUP[self.data]
-        self.counts = np.bincount(at, minlength=len(words) * GROUPS).reshape(-1, GROUPS)
+        self.counts = np.minimum(np.bincount(at, minlength=len(words) * GROUPS), MOST).reshape(-1, GROUPS).astype(np.int32)
 
     def _common(self, one: np.ndarray, other: np.ndarray, limit: np.ndarray, way: int) -> np.ndarray:
         """How many letters agree from the given places on, going forward or backward."""
@@ -78,30 +80,32 @@ class CountTrie:
     """Words arranged by successive letter-group counts."""
 
     def __init__(self, counts: np.ndarray, words: np.ndarray):
-        self.width = int(counts.max(initial=0)) + 3
+        #: For each level, the child of node i with count c at place i * (MOST + 3) + c + 1, or -1.
         self.levels = []
-        node = np.zeros(len(words), np.int64)
+        node, nodes = np.zeros(len(words), np.int64), 1
         for level in range(GROUPS):
-            keys, node = np.unique(node * self.width + counts[words, level], return_inverse=True)
-            self.levels.append(keys)
+            keys, node_below = np.unique(node * (MOST + 3) + counts[words, level] + 1, return_inverse=True)
+            children = np.full(nodes * (MOST + 3), -1, np.int32)
+            children[keys] = np.arange(len(keys))
+            self.levels.append(children)
+            node, nodes = node_below, len(keys)
         order = np.argsort(node, kind="stable")
         self.words = words[order]
-        self.leaves = np.searchsorted(node[order], np.arange(len(self.levels[-1]) + 1))
+        self.leaves = np.searchsorted(node[order], np.arange(nodes + 1))
 
     def reachable(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(row of ``counts``, word): all words within one surplus and one deficit."""
-        row = np.arange(len(counts))
-        node = surplus = deficit = np.zeros(len(counts), np.int64)
-        for level, keys in enumerate(self.levels):
+        row, node = np.arange(len(counts), dtype=np.int32), np.zeros(len(counts), np.int32)
+        spent = np.zeros(len(counts), np.int8)  # 1 for the surplus, 2 for the deficit
+        for level, children in enumerate(self.levels):
+            at = node * (MOST + 3) + counts[row, level] + 1
             found = []
-            for change in (-1, 0, 1):
-                count = counts[row, level] + change
-                more, less = surplus + (change > 0), deficit + (change < 0)
-                key = node * self.width + count
-                child = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-                ok = (more < 2) & (less < 2) & (count >= 0) & (count < self.width) & (keys[child] == key)
-                found.append((row[ok], child[ok], more[ok], less[ok]))
-            row, node, surplus, deficit = (np.concatenate(x) for x in zip(*found, strict=True))
+            for change, price in ((0, 0), (1, 1), (-1, 2)):
+                able = np.flatnonzero(spent & price == 0) if price else slice(None)
+                child = children[at[able] + change]
+                ok = child >= 0
+                found.append((row[able][ok], child[ok], spent[able][ok] | price))
+            row, node, spent = (np.concatenate(x) for x in zip(*found, strict=True))
         sizes = np.diff(self.leaves)[node]
         at = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(self.leaves[node], sizes)
         return np.repeat(row, sizes), self.words[at]
@@ -188,7 +192,9 @@ def spelling_variants(docs: DataFrame, min_letters: int = 7, min_count: int = 2,
     work = Workspace(docs.sparkSession, "spelling")
     words = work.store(count_words(docs, min_letters, min_count), "words")
     tries = words.count() // TRIE_WORDS + 1
-    partial = words.mapInArrow(_deal(tries), "trie long, word string, n long, home boolean").groupBy("trie").applyInArrow(
+    # A number of partitions is given, since small rows that take long to look up would be put into few tasks.
+    partial = words.mapInArrow(_deal(tries), "trie long, word string, n long, home boolean").repartition(
+        4 * tries, "trie").groupBy("trie").applyInArrow(
         _look_up, "word string, n_near long, form string, form_n long")
     near = partial.groupBy("word").agg(
         F.sum("n_near").alias("n_near"), F.min(F.struct((-F.col("form_n")).alias("less"), "form")).alias("best"))
