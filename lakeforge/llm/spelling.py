@@ -53,6 +53,12 @@ class WordTable:
         self.data = np.frombuffer(data, np.uint8)
         self.lengths = np.fromiter(map(len, words), np.int64, len(words))
         self.starts = np.cumsum(self.lengths) - self.lengths
+        #: The first and last letters of each word; one edit leaves at least one end as it is.
+        size = min(4, max(0, int(self.lengths.min(initial=9)) - 1) // 2)
+        places = np.arange(size)
+        powers = np.int64(256) ** places
+        self.heads = self.data[self.starts[:, None] + places] @ powers
+        self.tails = self.data[(self.starts + self.lengths - size)[:, None] + places] @ powers
         at = np.repeat(np.arange(len(words)), self.lengths) * GROUPS + _GROUP[self.data]
         self.counts = np.minimum(np.bincount(at, minlength=len(words) * GROUPS), MOST).reshape(-1, GROUPS).astype(np.int32)
 
@@ -68,12 +74,14 @@ class WordTable:
         return length
 
     def one_edit(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Whether words ``a`` become words ``b`` by one inserted, deleted or replaced letter."""
+        """Those pairs of words that differ by one inserted, deleted or replaced letter."""
+        able = np.flatnonzero(((self.heads[a] == self.heads[b]) | (self.tails[a] == self.tails[b])) & (a != b))
+        a, b = a[able], b[able]
         la, lb = self.lengths[a], self.lengths[b]
         shorter = np.minimum(la, lb)
         head = self._common(self.starts[a], self.starts[b], shorter, 1)
         tail = self._common(self.starts[a] + la - 1, self.starts[b] + lb - 1, shorter, -1)
-        return (a != b) & (np.abs(la - lb) <= 1) & (head + tail >= np.maximum(la, lb) - 1)
+        return able[(np.abs(la - lb) <= 1) & (head + tail >= np.maximum(la, lb) - 1)]
 
 
 class CountTrie:
@@ -123,8 +131,8 @@ def _look_up(table: pa.Table) -> pa.Table:
         place[np.lexsort((np.argsort(np.argsort(np.array(names, object))), -n))] = np.arange(len(names))
         for first in range(0, len(names), STEP):
             row, other = trie.reachable(words.counts[first: first + STEP])
-            ok = words.one_edit(row + first, other)
-            row, other = row[ok] + first, other[ok]
+            pairs = words.one_edit(row + first, other)
+            row, other = row[pairs] + first, other[pairs]
             near += np.bincount(row, minlength=len(names))
             order = np.lexsort((-place[other], row))
             best[row[order]] = other[order]
