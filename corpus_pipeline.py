@@ -6,6 +6,7 @@ the columns of ``documents``.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +32,19 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs``, stored with a unique ``_row``, since a doc_id can be NULL or repeated."""
-    return Workspace(spark, "corpus-rows").store(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    """``docs`` with a unique ``_row``, since a doc_id can be NULL or repeated.
+
+    A row is known by its place in its file.  Rows that don't come straight from files are
+    stored first.
+    """
+    try:
+        placed = docs.select("*", "_metadata.file_path", "_metadata.row_index")
+    except AnalysisException:
+        return with_row_keys(spark, Workspace(spark, "corpus-rows").store(docs, "rows"))
+    paths = sorted(r.file_path for r in placed.select("file_path").distinct().collect())
+    files = spark.createDataFrame(list(enumerate(paths)), "file long, file_path string")
+    return placed.join(F.broadcast(files), "file_path").select(
+        *docs.columns, F.shiftleft("file", 40).bitwiseOR(F.col("row_index")).alias("_row"))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
