@@ -3,9 +3,10 @@
 A window with ``orderBy`` and no ``partitionBy`` runs in one task, and
 ``monotonically_increasing_id`` is neither dense nor stable.  Here the rows
 are range-partitioned on the order, sorted inside each range and written
-once to the shared checkpoint folder, so the ranges stay fixed.  One small
-aggregate gives each range its row count (and sums); their prefix sums are
-the offsets added to the position of a row inside its range.  The work is
+once as Parquet below the shared folder, each with its range and its place
+there.  Later steps read only the columns they need.  One small aggregate
+gives each range its row count (and sums); their prefix sums are the offsets
+added to the place of a row inside its range.  The work is
 spread over all ranges and only one row per range reaches the driver.
 
 Rows that tie on the whole order get consecutive numbers in an arbitrary
@@ -21,7 +22,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeforge.session import reliable_checkpoint
+from lakeforge.session import run_dir
 
 
 def _sort_order(c: Column | str) -> Column:
@@ -42,6 +43,16 @@ def _literal_array(values: list) -> Column:
     return F.array(*[F.lit(v).cast("long") for v in values])
 
 
+def _stored_ranges(df: DataFrame, order: list[Column], parts: int) -> DataFrame:
+    """``df`` in sorted ranges, stored with ``_range`` and the 0-based ``_place`` in it."""
+    part = F.spark_partition_id()
+    placed = df.repartitionByRange(parts, *order).sortWithinPartitions(*order).withColumns({
+        "_range": part, "_place": F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)})
+    path = run_dir(df.sparkSession, "numbered-rows")
+    placed.write.parquet(path)
+    return df.sparkSession.read.schema(placed.schema).parquet(path)
+
+
 def number_rows(df: DataFrame, order_by: list[Column | str], name: str,
                 start: int = 1, running: dict[str, str] | None = None,
                 grand_totals: dict[str, str] | None = None,
@@ -58,28 +69,25 @@ def number_rows(df: DataFrame, order_by: list[Column | str], name: str,
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [_sort_order(c) for c in order_by] + [F.xxhash64(*df.columns).asc()]
-    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    fixed = reliable_checkpoint(ranged)
-    fixed = fixed.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
+    fixed = _stored_ranges(df, order, parts)
     sums = {**{f"_r{i}": c for i, c in enumerate(running.values())},
             **{f"_g{i}": c for i, c in enumerate(grand_totals.values())}}
-    stats = (fixed.groupBy("_pid")
+    stats = (fixed.groupBy("_range")
              .agg(F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(k) for k, c in sums.items()])
              .collect())
-    by_pid = {r["_pid"]: r for r in stats}
+    by_pid = {r["_range"]: r for r in stats}
     n_pids = (max(by_pid) + 1) if by_pid else 0
     rows = [by_pid.get(p) for p in range(n_pids)]
 
     def column_offsets(key: str) -> list:
         return _offsets([r[key] if r is not None else 0 for r in rows])
 
-    pid1 = F.col("_pid") + 1
+    pid1 = F.col("_range") + 1
     out = fixed.withColumn(
-        name, (F.element_at(_literal_array(column_offsets("_n")), pid1) + F.col("_pos") + start)
+        name, (F.element_at(_literal_array(column_offsets("_n")), pid1) + F.col("_place") + start)
         .cast("long"))
     if running:
-        w = Window.partitionBy("_pid").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+        w = Window.partitionBy("_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
         for i, (out_name, c) in enumerate(running.items()):
             offs = column_offsets(f"_r{i}")
             local = F.sum(c).over(w)
@@ -91,7 +99,7 @@ def number_rows(df: DataFrame, order_by: list[Column | str], name: str,
         total = sum(vals) if vals else None
         sum_type = fixed.select(F.sum(c)).schema.fields[0].dataType
         out = out.withColumn(out_name, F.lit(total).cast(sum_type))
-    return out.drop("_pid", "_pos")
+    return out.drop("_range", "_place")
 
 
 def surrogate_keys(df: DataFrame, order_by: list[Column | str], name: str,

@@ -42,38 +42,30 @@ def _publish_dimensions(spark: SparkSession, root: str, out_root: str, fmt: str)
                                dims["dim_product"], dims["dim_calendar"])
 
 
-def retail_star_refresh(spark: SparkSession, root: str, out_root: str,
-                        fmt: str = "parquet") -> DataFrame:
+def retail_star_refresh(spark: SparkSession, root: str, out_root: str, fmt: str = "parquet",
+                        strict: bool = False) -> DataFrame:
     """Rebuild the three dimensions, then the fact, each replacing its previous version.
 
-    The fact is computed from the dimensions as written.  If any fact key is
-    NULL the job raises :class:`UnresolvedKeysError` with the three NULL
-    counts and writes no fact; the dimensions already written stay.
+    The fact is computed from the dimensions as written and numbered once.  Facts with a
+    NULL key are not published: they go to ``fact_sales_rejects`` with the names of the
+    missing keys as ``reason`` and keep their ``id_vente``, which leaves gaps in the
+    published table.  With ``strict`` any such fact raises :class:`UnresolvedKeysError`
+    with the three NULL counts before a fact is written; the dimensions already written
+    stay.  Returns the row count of each table.
     """
-    facts = _publish_dimensions(spark, root, out_root, fmt)
-    audit = fact_null_key_audit(facts).first()
-    if audit.null_client_keys or audit.null_product_keys or audit.null_date_keys:
-        raise UnresolvedKeysError(
-            f"fact_sales not written: {audit.null_client_keys} NULL client keys, "
-            f"{audit.null_product_keys} NULL product keys, {audit.null_date_keys} NULL date keys")
-    layer_write(star.fact_sales(facts), out_root, "star", "fact_sales", fmt)
-    return labelled_counts({n: layer_scan(spark, out_root, "star", n, fmt) for n in STAR_TABLES})
-
-
-def retail_star_quarantine_refresh(spark: SparkSession, root: str, out_root: str,
-                                   fmt: str = "parquet") -> DataFrame:
-    """Like :func:`retail_star_refresh`, but facts with a NULL key don't stop the run.
-
-    They go to the table ``sales_quarantine`` with the names of the missing keys as
-    ``reason``; all other facts are published.  Returns the row count of each table.
-    """
-    facts = _publish_dimensions(spark, root, out_root, fmt)
+    facts = star.fact_sales(_publish_dimensions(spark, root, out_root, fmt))
+    if strict:
+        audit = fact_null_key_audit(facts).first()
+        if audit.null_client_keys or audit.null_product_keys or audit.null_date_keys:
+            raise UnresolvedKeysError(
+                f"fact_sales not written: {audit.null_client_keys} NULL client keys, "
+                f"{audit.null_product_keys} NULL product keys, {audit.null_date_keys} NULL date keys")
     missing = F.concat_ws(", ", *[F.when(F.col(k).isNull(), k) for k in FACT_KEYS])
     layer_write(facts.withColumn("reason", missing).where("reason != ''"), out_root, "star",
-                "sales_quarantine", fmt)
-    layer_write(star.fact_sales(facts.dropna(subset=FACT_KEYS)), out_root, "star", "fact_sales", fmt)
+                "fact_sales_rejects", fmt)
+    layer_write(facts.dropna(subset=FACT_KEYS), out_root, "star", "fact_sales", fmt)
     return labelled_counts({n: layer_scan(spark, out_root, "star", n, fmt)
-                            for n in [*STAR_TABLES, "sales_quarantine"]})
+                            for n in [*STAR_TABLES, "fact_sales_rejects"]})
 
 
 def media_daily_refresh(spark: SparkSession, root: str, out_root: str,
@@ -118,9 +110,5 @@ def retail_star_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     return retail_star_refresh(spark, root, run_dir(spark, "star"))
 
 
-def retail_star_quarantine_refresh_job(spark: SparkSession, root: str) -> DataFrame:
-    return retail_star_quarantine_refresh(spark, root, run_dir(spark, "star"))
-
-
 def media_daily_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     return media_daily_refresh(spark, root, run_dir(spark, "media"))

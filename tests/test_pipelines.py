@@ -22,21 +22,31 @@ def resolvable_copy(spark, root, out):
     return out
 
 
-def test_star_refresh_publishes_when_keys_resolve(spark, sf0001, scratch):
+def test_strict_star_refresh_publishes_when_keys_resolve(spark, sf0001, scratch):
     src = resolvable_copy(spark, sf0001, f"{scratch}/src")
-    first = dict(pipelines.retail_star_refresh(spark, src, f"{scratch}/wh").collect())
-    s = star.RetailStar(spark, src)
-    assert first == dict(reports.star_row_counts(s).collect())
-    assert first["dim_calendar"] == 1096
+    first = dict(pipelines.retail_star_refresh(spark, src, f"{scratch}/wh", strict=True).collect())
+    assert first == dict(reports.star_row_counts(star.RetailStar(spark, src)).collect()) | {"fact_sales_rejects": 0}
     again = dict(pipelines.retail_star_refresh(spark, src, f"{scratch}/wh").collect())
     assert again == first
 
 
-def test_star_refresh_refuses_unresolved_keys(spark, sf001, scratch):
+def test_strict_star_refresh_refuses_unresolved_keys(spark, sf001, scratch):
     with pytest.raises(pipelines.UnresolvedKeysError, match="NULL client keys"):
-        pipelines.retail_star_refresh(spark, sf001, f"{scratch}/wh")
+        pipelines.retail_star_refresh(spark, sf001, f"{scratch}/wh", strict=True)
     assert os.path.exists(f"{scratch}/wh/star/dim_customer")
     assert not os.path.exists(f"{scratch}/wh/star/fact_sales")
+    assert not os.path.exists(f"{scratch}/wh/star/fact_sales_rejects")
+
+
+def test_facts_with_unknown_keys_are_set_aside_with_their_number(spark, sf001, scratch):
+    counts = dict(pipelines.retail_star_refresh(spark, sf001, f"{scratch}/wh").collect())
+    kept, rejected = (spark.read.parquet(f"{scratch}/wh/star/{t}") for t in ("fact_sales", "fact_sales_rejects"))
+    assert kept.where(" or ".join(f"{k} is null" for k in pipelines.FACT_KEYS)).isEmpty()
+    for row in rejected.collect():
+        assert row.reason == ", ".join(k for k in pipelines.FACT_KEYS if row[k] is None) != ""
+    both = kept.unionByName(rejected.drop("reason"))
+    assert sorted(both.collect()) == sorted(star.fact_sales_job(spark, sf001).collect())
+    assert counts["fact_sales_rejects"] == rejected.count() > 0
 
 
 def test_media_daily_refresh_publishes_every_model(spark, sf0001, scratch):
@@ -47,11 +57,3 @@ def test_media_daily_refresh_publishes_every_model(spark, sf0001, scratch):
     assert report.count() == 44
     assert spark.table("staging_stg_users").count() == [r.row_count for r in rows
                                                         if r.model == "stg_users"][0]
-
-
-def test_facts_with_unknown_keys_go_to_quarantine(spark, sf001, scratch):
-    counts = dict(pipelines.retail_star_quarantine_refresh(spark, sf001, f"{scratch}/quarantined").collect())
-    facts = star.RetailStar(spark, sf001).resolved_facts
-    unknown = facts.where(" or ".join(f"{k} is null" for k in pipelines.FACT_KEYS)).count()
-    assert counts["sales_quarantine"] == unknown > 0
-    assert counts["fact_sales"] + unknown == facts.count()
