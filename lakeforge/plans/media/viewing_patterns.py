@@ -1,4 +1,4 @@
-"""How viewers watch over time: load peaks, returning viewers and watch time per plan."""
+"""How viewers watch: load peaks, returning viewers, watch time per plan and titles watched together."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeforge.operators.dedup import latest_per_key
+from lakeforge.operators.overlap import most_similar
 from lakeforge.operators.ranking import share_pct
 from lakeforge.plans.media.staging import stg_viewing_sessions
 from lakeforge.sources.tables import read_table
@@ -101,6 +102,18 @@ def watch_time_by_plan_in_force(sessions_stg: DataFrame, events: DataFrame) -> D
         F.sum("duration_seconds").alias("watch_time_seconds"))
 
 
+def also_watched_titles(sessions: DataFrame, content: DataFrame, k: int = 10) -> DataFrame:
+    """For each watched title of the catalogue, the ``k`` titles that share most of its audience.
+
+    All viewers and titles count.  Titles are told apart by id, and repeated sessions of a
+    viewer change nothing.
+    """
+    known = stg_viewing_sessions(sessions).join(content.select(F.col("id").alias("content_id")), "content_id", "left_semi")
+    return most_similar(known, "user_id", "content_id", k).select(
+        F.col("item").alias("content_id"), "rank", F.col("similar").alias("similar_content_id"),
+        F.col("shared").alias("shared_viewers"), "similarity")
+
+
 def peak_concurrent_sessions_job(spark, root):
     return peak_concurrent_sessions(read_table(spark, root, "viewing_sessions"))
 
@@ -112,3 +125,7 @@ def viewer_retention_job(spark, root):
 def watch_time_by_plan_in_force_job(spark, root):
     return watch_time_by_plan_in_force(stg_viewing_sessions(read_table(spark, root, "viewing_sessions")),
                                        read_table(spark, root, "subscription_events"))
+
+
+def also_watched_titles_job(spark, root):
+    return also_watched_titles(read_table(spark, root, "viewing_sessions"), read_table(spark, root, "content"))

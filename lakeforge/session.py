@@ -71,3 +71,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists in the store that its path names."""
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
+def files_below(spark: SparkSession, path: str) -> list[str]:
+    """Paths of all files below a folder, relative to it; a missing folder has none."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    start = len(fs.makeQualified(folder).toUri().getPath().rstrip("/")) + 1
+    found, files = [], fs.listFiles(folder, True)
+    while files.hasNext():
+        found.append(files.next().getPath().toUri().getPath()[start:])
+    return sorted(found)

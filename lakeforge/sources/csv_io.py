@@ -11,6 +11,8 @@ written as several part files.
 from __future__ import annotations
 
 import datetime as dt
+import re
+from fnmatch import fnmatchcase
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from pyspark.sql.types import (ArrayType, BooleanType, DateType, DecimalType, In
                                LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
-from lakeforge.session import path_exists
+from lakeforge.session import files_below, path_exists
 
 TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 CORRUPT = "_corrupt_record"
@@ -75,7 +77,7 @@ def text_schema(schema: StructType, corrupt: bool = False) -> StructType:
     return StructType(fields)
 
 
-def read_csv_text(spark: SparkSession, path: str, schema: StructType,
+def read_csv_text(spark: SparkSession, path: str | list[str], schema: StructType,
                   corrupt: bool = False) -> DataFrame:
     """Fields as text, bound by position (the header is skipped)."""
     reader = spark.read.schema(text_schema(schema, corrupt)).options(**READ_OPTIONS)
@@ -114,49 +116,68 @@ def typed_columns(raw: DataFrame, schema: StructType) -> list[Column]:
     return [convert(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields]
 
 
-def csv_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
     """Read headed CSV into the declared types (arrays from JSON text)."""
     raw = read_csv_text(spark, path, schema)
     return raw.select(*typed_columns(raw, schema))
 
 
-def csv_tolerant_load(spark: SparkSession, path: str, schema: StructType, table: str,
+def _unconverted(schema: StructType) -> Column:
+    """Whether a non-empty field doesn't convert to its declared type."""
+    bad = F.lit(False)
+    for f in schema.fields:
+        if not isinstance(f.dataType, StringType):
+            text = F.col(f.name)
+            bad = bad | (text.isNotNull() & ~text.isin("", EMPTY_MARK) & convert(text, f.dataType).isNull())
+    return bad
+
+
+def _lines_as_read(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
+    """Fields as text, with each line's own text in the corrupt-record column.
+
+    The reader keeps the text of lines that have too few fields, so one field more than
+    the files hold is asked for.
+    """
+    return read_csv_text(spark, path, StructType([*schema.fields, StructField("_more", StringType())]), corrupt=True)
+
+
+def csv_tolerant_load(spark: SparkSession, path: str | list[str], schema: StructType, table: str,
                       load_ts, json_columns: list[str] = ()) -> tuple[DataFrame, DataFrame]:
     """``(loaded, rejects)`` of a positional load.
 
     A line with the wrong number of fields, or a non-empty field that does
-    not convert to its type, goes to ``rejects`` (table, file, raw line);
-    other lines load with ``_loaded_at`` set to ``load_ts``.  JSON text
-    columns keep valid JSON and turn other text into NULL.
+    not convert to its type, goes to ``rejects`` (table_name, file, raw_line)
+    with its text as it stands in the file; other lines load with ``_loaded_at`` set to
+    ``load_ts``.  JSON text columns keep valid JSON and turn other text into NULL.
     """
-    fields = list(schema.fields)
-    declared = schema
-    raw = read_csv_text(spark, path, declared, corrupt=True).withColumn(
-        "_file", F.col("_metadata.file_path"))
-    typed = typed_columns(raw, declared)
-    failed = [F.col(f.name).isNotNull() & ~F.col(f.name).isin("", EMPTY_MARK) & conv.isNull()
-              for f, conv in zip(fields, typed) if not isinstance(f.dataType, StringType)]
-    bad = F.col(CORRUPT).isNotNull()
-    for cond in failed:
-        bad = bad | cond
-    marked = raw.withColumn("_bad", bad)
-    loaded = marked.where(~F.col("_bad")).select(*typed_columns(raw, declared))
+    raw = read_csv_text(spark, path, schema, corrupt=True)
+    loaded = raw.where(F.col(CORRUPT).isNull() & ~_unconverted(schema)).select(*typed_columns(raw, schema))
     for c in json_columns:
         loaded = loaded.withColumn(c, F.when(F.try_parse_json(F.col(c)).isNotNull(), F.col(c)))
     ts = load_ts.isoformat(sep=" ") if hasattr(load_ts, "isoformat") else str(load_ts)
     loaded = loaded.withColumn("_loaded_at", F.lit(ts).cast("timestamp_ntz"))
-    line = F.coalesce(F.col(CORRUPT), F.to_csv(F.struct(*[
-        F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
-        for f in fields]), {"escape": '"'}))
-    rejects = marked.where(F.col("_bad")).select(F.lit(table).alias("table_name"),
-                                                 F.col("_file").alias("file"),
-                                                 line.alias("raw_line"))
-    return loaded, rejects
+    # Spark refuses queries that read nothing but the corrupt-record column.
+    line = F.coalesce(F.col(CORRUPT), F.col(schema.names[0]))
+    columns = [F.lit(table).alias("table_name"), F.col("_metadata.file_path").alias("file"), line.alias("raw_line")]
+    miscounted = raw.where(F.col(CORRUPT).isNotNull() & line.isNotNull()).select(*columns)
+    fields = F.from_csv(CORRUPT, text_schema(schema, corrupt=True).toDDL(), {**READ_OPTIONS, "columnNameOfCorruptRecord": CORRUPT})
+    mistyped = _lines_as_read(spark, path, schema).where(_unconverted(schema)).where(
+        fields.getField(CORRUPT).isNull()).select(*columns)
+    return loaded, miscounted.unionByName(mistyped)
+
+
+def matching_files(spark: SparkSession, root: str, table: str, day: dt.date, pattern: str) -> list[str]:
+    """The files of a table's folder for ``day`` whose path below it matches ``pattern``.
+
+    The pattern has ``*``, ``?`` and ``[...]``; case matters.  Only names are looked at.
+    """
+    folder = snapshot_path(root, table, day)
+    literal = re.compile(r"([\\{}\[\]*?])")  # characters that Spark would expand in a path
+    return [f"{folder}/{literal.sub(r'\\\1', name)}" for name in files_below(spark, folder) if fnmatchcase(name, pattern)]
 
 
 def csv_pattern_load(spark: SparkSession, root: str, table: str, day: dt.date,
                      pattern: str, schema: StructType) -> DataFrame:
-    """Read only that day's files whose names match ``pattern`` (a regex)."""
-    df = csv_scan(spark, snapshot_path(root, table, day), schema).withColumn(
-        "_file", F.col("_metadata.file_path"))
-    return df.where(F.regexp_extract(F.col("_file"), r"[^/]*$", 0).rlike(pattern)).drop("_file")
+    """That day's rows from the files whose names match ``pattern``; others are not opened."""
+    files = matching_files(spark, root, table, day, pattern)
+    return csv_scan(spark, files, schema) if files else spark.createDataFrame([], schema)

@@ -2,6 +2,7 @@ import datetime as dt
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeforge.plans.media import landing
 from lakeforge.sources.csv_io import csv_dated_export, csv_scan, csv_tolerant_load
@@ -60,7 +61,18 @@ def test_tolerant_load_sets_bad_lines_aside(spark, scratch):
     assert all(r._loaded_at == dt.datetime(2024, 7, 1, 2) for r in got.values())
     bad = rejects.collect()
     assert len(bad) == 3 and {r.table_name for r in bad} == {"episodes"}
-    assert any(r.raw_line.startswith("5,5,1") for r in bad)
+    assert {r.raw_line for r in bad} == set(lines[2:])
+
+
+def test_reject_lines_keep_their_text(spark, scratch):
+    """Made-up lines with quotes, spaces, line breaks and wrong field counts."""
+    schema = StructType.fromDDL("id bigint, day date, note string")
+    bad = ['"3",2024-01-01 junk,"x"', 'abc,, y ', '4x,,"two\nlines, ""quoted"""', "5,2024-01-01", "6,,a,", "7,,a,b,c", '"8"," ",']
+    with open(f"{scratch}/rows.csv", "w") as f:
+        f.write("id,day,note\n" + "\n".join(["1,2024-01-01,fine", *bad, "2,,"]) + "\n")
+    loaded, rejects = csv_tolerant_load(spark, f"{scratch}/rows.csv", schema, "rows", dt.datetime(2024, 7, 1))
+    assert sorted(r.id for r in loaded.collect()) == [1, 2]
+    assert sorted(r.raw_line for r in rejects.collect()) == sorted(bad)
 
 
 def test_json_columns_and_single_quoted_arrays(spark, scratch):
@@ -119,8 +131,8 @@ def test_pattern_load_keeps_matching_files(spark, sf0001, scratch):
     folder = f"{scratch}/ratings/{DAY.isoformat()}"
     names = sorted(n for n in os.listdir(folder) if n.startswith("part-"))
     os.rename(f"{folder}/{names[0]}", f"{folder}/other-{names[0]}")
-    every = csv_pattern_load(spark, scratch, "ratings", DAY, r".*\.csv$", media_schema("ratings"))
-    parts = csv_pattern_load(spark, scratch, "ratings", DAY, r"^part-.*\.csv$", media_schema("ratings"))
+    every = csv_pattern_load(spark, scratch, "ratings", DAY, "*.csv", media_schema("ratings"))
+    parts = csv_pattern_load(spark, scratch, "ratings", DAY, "part-*.csv", media_schema("ratings"))
     assert every.count() == ratings.count()
     assert 0 < parts.count() < every.count()
 

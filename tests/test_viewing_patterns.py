@@ -4,11 +4,12 @@ import datetime as dt
 
 import pytest
 
+from lakeforge.operators.overlap import most_similar
 from lakeforge.plans.media import viewing_patterns as patterns
 from lakeforge.plans.sqlfiles import reference_sql
 from tests.oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
-JOBS = ["peak_concurrent_sessions", "viewer_retention", "watch_time_by_plan_in_force"]
+JOBS = ["peak_concurrent_sessions", "viewer_retention", "watch_time_by_plan_in_force", "also_watched_titles"]
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -39,3 +40,16 @@ def test_plan_periods_ignore_failed_payments_and_repeats(spark):
         "id long, user_id long, event_type string, event_date timestamp_ntz, new_plan string")
     found = sorted((r.since, r.until, r.plan) for r in patterns.plan_periods(events).collect())
     assert found == [(at(1, 0), at(3, 0), "basic"), (at(3, 0), at(5, 0), "family"), (at(5, 0), None, None)]
+
+
+def test_overlap_counts_very_active_members_in_parts(spark):
+    """Made-up memberships: one member holds every item; small parts change no result."""
+    rows = [(m, i) for m in range(30) for i in range(60) if m == 0 or (m * 7 + i * i) % 11 < 3] + [(1, 5), (1, 5), (None, 5), (2, None)]
+    held = spark.createDataFrame(rows, "member long, item long")
+    members = {i: {m for m, j in rows if j == i and m is not None} for i in range(60)}
+    want = []
+    for a in range(60):
+        scored = sorted((-len(members[a] & members[b]) / len(members[a] | members[b]), b) for b in range(60) if b != a)
+        want += [(a, r, b, len(members[a] & members[b]), -s) for r, (s, b) in enumerate(scored[:4], 1)]
+    for part_items in (500, 7):
+        assert sorted(map(tuple, most_similar(held, "member", "item", 4, part_items).collect())) == want
