@@ -9,6 +9,7 @@ neighbours count by their similarity.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -105,13 +106,19 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> Neighbours | None:
                     [*part.columns[:2], pa.array([r.tobytes() for r in rows], pa.binary())],
                     names=["doc_id", "quality", "features"])
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).join(
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, schema=pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "features": pa.binary()}))
+        if rows.num_rows:
+            order = np.argsort(rows["doc_id"].to_numpy(), kind="stable")
+            found = np.stack([np.frombuffer(x.as_py(), np.float32) for x in rows["features"]])[order]
+            model = Neighbours.learn(found, rows["quality"].to_numpy()[order])
+            yield pa.record_batch({"model": pa.array([pickle.dumps(model)], pa.binary())})
+
+    # One task learns from the bounded number of rows, so the driver holds nothing but the model.
+    learned = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).join(
         F.broadcast(chosen), "doc_id").select("doc_id", "quality", "text").mapInArrow(
-        features, "doc_id long, quality int, features binary").toArrow().sort_by("doc_id")
-    if not rows.num_rows:
-        return None
-    found = np.stack([np.frombuffer(x, np.float32) for x in rows["features"].to_pylist()])
-    return Neighbours.learn(found, rows["quality"].to_numpy())
+        features, "doc_id long, quality int, features binary").repartition(1).mapInArrow(learn, "model binary").first()
+    return pickle.loads(learned.model) if learned else None
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
