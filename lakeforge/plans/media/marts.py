@@ -3,38 +3,56 @@ subscription analytics.  All read the staging views."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeforge.functions.calendar import timestamp_ntz
-from lakeforge.functions.numeric import div_half_up, mean
+from lakeforge.functions.numeric import div_half_up
 from lakeforge.operators.ranking import abc_classes, rank_tiers, running_share, share_pct
 from lakeforge.plans.media.core import LOAD_TS, session_measures
 
 
+GROUP_KEYS = ["engagement_date", "country_code", "customer_tier", "subscription_plan"]
+
+
+def _per_group(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """Rows of known users with the columns that the engagement mart groups by."""
+    return rows.join(users.select("user_id", F.col("country").alias("country_code"), F.col("age_group").alias("customer_tier"),
+                                  "subscription_plan"), "user_id")
+
+
 def mart_user_engagement(sessions_stg: DataFrame, users_stg: DataFrame,
                          load_ts=LOAD_TS) -> DataFrame:
-    """Daily engagement per country, age group (as ``customer_tier``) and plan."""
-    users = users_stg.select("user_id", "country", "age_group", "subscription_plan")
-    joined = sessions_stg.join(users, "user_id", "inner")
-    keys = [F.date_trunc("day", F.col("session_start")).cast("timestamp_ntz").alias("engagement_date"),
-            F.col("country").alias("country_code"), F.col("age_group").alias("customer_tier"),
-            "subscription_plan"]
+    """Daily engagement per country, age group (as ``customer_tier``) and plan.
+
+    A user belongs to one group, so sessions are first added up per day and user, which
+    also makes the active users a plain count.  Titles are told apart in a second, narrow
+    aggregate; counting both at once would copy every session for each.
+    """
     platform, quality = F.col("platform"), F.col("quality")
-    agg = joined.groupBy(*keys).agg(
-        F.count_distinct("user_id").alias("daily_active_users"),
-        F.count_distinct("content_id").alias("unique_content_viewed"),
-        F.count(F.lit(1)).alias("total_sessions"),
-        F.sum("duration_seconds").cast("long").alias("total_watch_time_seconds"),
-        mean("completion_rate").alias("avg_completion_rate"),
-        mean("buffering_count").alias("avg_buffering_count"),
-        F.count_if(platform == "web").alias("web_sessions"),
-        F.count_if(platform.startswith("mobile")).alias("mobile_sessions"),
-        F.count_if(platform == "smart_tv").alias("tv_sessions"),
-        F.count_if(quality.isin("4K", "HDR")).alias("high_quality_sessions"),
-        F.count_if(quality == "Full HD").alias("full_hd_sessions"),
-        F.count_if(quality == "HD").alias("hd_sessions"),
-        F.count_if(quality == "SD").alias("sd_sessions"))
+    sessions = sessions_stg.withColumn("engagement_date", F.date_trunc("day", "session_start").cast("timestamp_ntz"))
+    counts = {"total_sessions": F.count(F.lit(1)), "completions": F.count("completion_rate"), "buffered": F.count("buffering_count"),
+              "web_sessions": F.count_if(platform == "web"), "mobile_sessions": F.count_if(platform.startswith("mobile")),
+              "tv_sessions": F.count_if(platform == "smart_tv"), "high_quality_sessions": F.count_if(quality.isin("4K", "HDR")),
+              "full_hd_sessions": F.count_if(quality == "Full HD"), "hd_sessions": F.count_if(quality == "HD"),
+              "sd_sessions": F.count_if(quality == "SD")}
+    sums = {"total_watch_time_seconds": "duration_seconds", "completion": "completion_rate", "buffering": "buffering_count"}
+    per_user = sessions.groupBy("engagement_date", "user_id").agg(
+        *[c.alias(n) for n, c in counts.items()], *[F.sum(c).alias(n) for n, c in sums.items()])
+    totals = _per_group(per_user, users_stg).groupBy(*GROUP_KEYS).agg(
+        F.count(F.lit(1)).alias("daily_active_users"), *[F.sum(n).alias(n) for n in [*counts, *sums]])
+    titles = _per_group(sessions.select("engagement_date", "user_id", "content_id").distinct(), users_stg).where(
+        "content_id is not null").select(*GROUP_KEYS, "content_id").distinct().groupBy(
+        *[F.col(k).alias(f"_{k}") for k in GROUP_KEYS]).agg(F.count(F.lit(1)).alias("titles"))
+    same = reduce(lambda x, y: x & y, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in GROUP_KEYS])
+    agg = totals.join(titles, same, "left").select(
+        *GROUP_KEYS, "daily_active_users", F.coalesce("titles", F.lit(0)).alias("unique_content_viewed"),
+        "total_sessions", F.col("total_watch_time_seconds").cast("long").alias("total_watch_time_seconds"),
+        F.try_divide(F.col("completion").cast("double"), "completions").alias("avg_completion_rate"),
+        F.try_divide(F.col("buffering").cast("double"), "buffered").alias("avg_buffering_count"),
+        "web_sessions", "mobile_sessions", "tv_sessions", "high_quality_sessions", "full_hd_sessions", "hd_sessions", "sd_sessions")
     secs, total = F.col("total_watch_time_seconds"), F.col("total_sessions")
     return agg.select(
         "*",

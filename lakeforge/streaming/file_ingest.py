@@ -8,9 +8,10 @@ its own log, so a batch replayed after a failure is not appended twice.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lakeforge.session import path_exists
 from lakeforge.sources.csv_io import READ_OPTIONS, text_schema, typed_columns
 from lakeforge.streaming import ANY_AGE
 
@@ -28,3 +29,8 @@ def incremental_file_ingest(spark: SparkSession, landing_glob: str, target: str,
     query = (stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
              .outputMode("append").trigger(availableNow=True).start(target))
     query.awaitTermination()
+
+
+def ingested_rows(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """The staging rows loaded so far; none before the first file."""
+    return spark.read.schema(schema).parquet(target) if path_exists(spark, target) else spark.createDataFrame([], schema)

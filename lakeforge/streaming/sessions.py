@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeforge.session import path_exists
 from lakeforge.streaming import ANY_AGE
 
 
@@ -54,11 +55,17 @@ def daily_engagement_stream(spark: SparkSession, source: str, schema: StructType
     q2.awaitTermination()
 
 
+def _written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """What a stream has written; nothing yet if no batch had rows."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def daily_engagement_result(spark: SparkSession, out: str) -> DataFrame:
     """The current per-day engagement built by ``daily_engagement_stream``."""
-    viewers = spark.read.parquet(f"{out}/viewer_days").groupBy("viewing_date").agg(
+    viewers = _written(spark, f"{out}/viewer_days", "viewing_date date, user_id long").groupBy("viewing_date").agg(
         F.count(F.lit(1)).alias("daily_active_users"))
-    totals = spark.read.parquet(f"{out}/day_totals")
+    totals = _written(spark, f"{out}/day_totals", "viewing_date date, total_sessions long, total_watch_time_seconds long, "
+                                                  "completion_sum decimal(15,2), completion_count long")
     mean = F.try_divide(F.col("completion_sum").cast("double"), F.col("completion_count"))
     return totals.join(viewers, "viewing_date", "left").select(
         "viewing_date",
@@ -109,5 +116,6 @@ def dedup_stream(spark: SparkSession, source: str, schema: StructType, target: s
     query.awaitTermination()
 
 
-def dedup_result(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(target).select(*columns)
+def dedup_result(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """The session rows that ``dedup_stream`` has written."""
+    return _written(spark, target, schema).select(*schema.names)

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ["users", "content", "episodes", "viewing_sessions", "ratings", "subscription_events",
           "search_queries", "episode_viewing", "customer_extracts", "products", "shop_orders",
-          "order_lines"]
+          "order_lines", "birth_dates"]
 
 
 def duck(root: str):

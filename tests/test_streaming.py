@@ -66,10 +66,10 @@ def test_dedup_keeps_first_loaded_copy_across_batches(spark, scratch):
                                      session(4, 3, start, 5, None, d2)])
     dedup_stream(spark, f"{source}/*", schema(), target, ckpt)
     dedup_stream(spark, f"{source}/*", schema(), target, ckpt)
-    rows = {r.id: r for r in dedup_result(spark, target, [f.name for f in schema().fields]).collect()}
+    rows = {r.id: r for r in dedup_result(spark, target, schema()).collect()}
     assert sorted(rows) == [1, 2, 3, 4]
     assert rows[1].duration_seconds == 10 and rows[3].duration_seconds == 99
-    assert dedup_result(spark, target, ["id"]).count() == 4
+    assert dedup_result(spark, target, schema()).count() == 4
 
 
 def test_stream_engagement_counts_late_rows(spark, scratch):
