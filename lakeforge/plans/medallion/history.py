@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 from lakeforge.operators import history as H
 from lakeforge.plans.medallion.layers import LOAD_TS
 from lakeforge.session import run_dir
+from lakeforge.sources.buckets import bucket_of, bucketed_table, changed_buckets, replace_buckets
 from lakeforge.sources.tables import read_table
 
 KEYS = ["client_id"]
 ATTRIBUTES = ["nom", "prenom", "email", "ville", "segment"]
 TRACKED = ["email", "ville", "segment"]
 DEFAULT_EXTRACT = dt.date(2025, 4, 1)
+DIMENSION = (
+    "client_key bigint, client_id bigint, nom string, prenom string, email string, ville string, segment string, "
+    "date_debut date, date_fin date, est_courant boolean, version int, date_chargement timestamp_ntz")
 
 
 def customer_history(extracts: DataFrame, load_ts=LOAD_TS) -> tuple[DataFrame, DataFrame]:
@@ -71,6 +75,23 @@ def load_history_incrementally(spark: SparkSession, extracts: DataFrame, target:
     return dim
 
 
+def apply_extract_in_place(spark: SparkSession, target: str, extracts: DataFrame, extract: dt.date,
+                           load_ts=LOAD_TS) -> int:
+    """Apply one extract to the dimension stored in buckets at ``target``.
+
+    The closed and the opened version of a customer lie in one bucket and are replaced
+    together; buckets without changes are not written.  Applying the extract again, also
+    after a stop, changes nothing that is done.  Returns the number of buckets written.
+    """
+    dim = bucketed_table(spark, target, DIMENSION)
+    last = dim.agg(F.max("client_key")).first()[0] or 0
+    after = apply_extract(dim, extracts, extract, load_ts)
+    changed = changed_buckets(after.where(F.col("client_key") > last), KEYS)
+    if changed:
+        replace_buckets(after.where(bucket_of(KEYS).isin(changed)), target, KEYS)
+    return len(changed)
+
+
 # --- (spark, root) entry points ----------------------------------------------
 
 def customer_history_load_job(spark: SparkSession, root: str) -> DataFrame:
@@ -100,8 +121,12 @@ def scd2_classify_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scd2_apply_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stores the history before the default extract, applies the extract there; returns the table."""
     extracts = read_table(spark, root, "customer_extracts")
-    return apply_extract(history_before(extracts, DEFAULT_EXTRACT), extracts, DEFAULT_EXTRACT)
+    target = f"{run_dir(spark, 'customer-history')}/dimension"
+    replace_buckets(history_before(extracts, DEFAULT_EXTRACT), target, KEYS)
+    apply_extract_in_place(spark, target, extracts, DEFAULT_EXTRACT)
+    return bucketed_table(spark, target, DIMENSION).drop("bucket")
 
 
 def scd2_load_stats_job(spark: SparkSession, root: str) -> DataFrame:

@@ -22,11 +22,14 @@ from lakeforge.operators.relations import (delete_cascade, delete_set_null, purg
                                            removed_keys)
 from lakeforge.plans.media.staging import USER_COLUMNS, latest_user_rows, stg_users
 from lakeforge.session import path_exists, run_dir
+from lakeforge.sources.buckets import BUCKET, bucketed_table, changed_buckets, replace_buckets
 from lakeforge.sources.partitions import write_partitioned
 from lakeforge.sources.tables import read_table
 
 DEFAULT_DAY = dt.date(2024, 3, 15)
 LOAD_DATE = "load_date"
+#: Loads that a rebuild of the user table merges one by one, after all earlier ones at once.
+RECENT_LOADS = 3
 
 
 def load_date() -> F.Column:
@@ -111,6 +114,17 @@ def upsert_loads(current: DataFrame | None, loads: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["user_id"], order)
 
 
+def merge_user_load(spark: SparkSession, target: str, load: DataFrame) -> None:
+    """Merge one load, or several at once, into the user table stored in buckets at ``target``.
+
+    Only buckets that hold one of the load's users are read and written.
+    """
+    touched = changed_buckets(load.select(F.col("id").alias("user_id")), ["user_id"])
+    if touched:
+        current = bucketed_table(spark, target, stg_users(load).schema).where(F.col(BUCKET).isin(touched))
+        replace_buckets(upsert_loads(current, load), target, ["user_id"])
+
+
 def deleted_user_ids(users: DataFrame) -> DataFrame:
     """Ids whose latest row is flagged inactive."""
     return stg_users(users).where(F.col("is_active") == F.lit(False)).select(
@@ -159,7 +173,17 @@ def media_backfill_job(spark, root):
 
 
 def user_profile_upsert_job(spark, root):
-    return upsert_loads(None, read_table(spark, root, "users"))
+    """Merges the backlog at once, then the last loads one by one; returns the stored table."""
+    users = read_table(spark, root, "users")
+    target = f"{run_dir(spark, 'user-profiles')}/users"
+    days = sorted(r[0] for r in users.select(load_date()).distinct().collect() if r[0])
+    recent = days[-RECENT_LOADS:]
+    if days:
+        merge_user_load(spark, target, users.where(load_date() < F.lit(recent[0])))
+    for day in recent:
+        merge_user_load(spark, target, users.where(load_date() == F.lit(day)))
+    merge_user_load(spark, target, users.where(F.col("_loaded_at").isNull()))
+    return bucketed_table(spark, target, stg_users(users).schema).drop(BUCKET)
 
 
 def user_delete_cascade_job(spark, root):

@@ -1,4 +1,6 @@
 import datetime as dt
+import glob
+import os
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from lakeforge.functions.hashing import md5_values
 from lakeforge.operators import history as H
 from lakeforge.operators import vault as V
 from lakeforge.plans.medallion import history, vault
+from lakeforge.sources.buckets import bucketed_table, replace_buckets
 from lakeforge.sources.tables import read_table
 
 SCHEMA = ("client_id long, extract_date date, nom string, prenom string, email string, "
@@ -86,6 +89,22 @@ def test_apply_matches_history_of_all_extracts(spark, sf001):
     dims_equal(history.scd2_apply_job(spark, sf001), history.customer_history_load_job(spark, sf001))
 
 
+def test_applying_in_place_writes_only_changed_buckets(spark, sf001, scratch):
+    extracts = read_table(spark, sf001, "customer_extracts")
+    target, day = f"{scratch}/dim", history.DEFAULT_EXTRACT
+    before = history.history_before(extracts, day)
+    replace_buckets(before, target, history.KEYS)
+    few = extracts.where((F.col("extract_date") != day) | (F.col("client_id") % 8 == 0))
+    files = set(glob.glob(f"{target}/*/*.parquet"))
+    written = history.apply_extract_in_place(spark, target, few, day)
+    changed = {os.path.dirname(f) for f in files - set(glob.glob(f"{target}/*/*.parquet"))}
+    assert 0 < written == len(changed) < 16
+    dims_equal(bucketed_table(spark, target, history.DIMENSION), history.customer_history(few)[0])
+    files = set(glob.glob(f"{target}/*/*.parquet"))
+    assert history.apply_extract_in_place(spark, target, few, day) == 0
+    assert set(glob.glob(f"{target}/*/*.parquet")) == files
+
+
 def test_hash_encoding_separates_values(spark):
     df = spark.createDataFrame([(1, "23"), (12, "3"), (1, None), (1, "")], "a long, b string")
     hashes = [r[0] for r in df.select(md5_values(F.col("a"), F.col("b"))).collect()]
