@@ -40,10 +40,15 @@ def check_unique(df: DataFrame, columns: list[str], table: str) -> DataFrame:
                       "occurrences")
 
 
-def duplicate_value_count(df: DataFrame, column: str) -> DataFrame:
-    """One row: the number of distinct non-NULL values held by several rows."""
-    dup = df.where(F.col(column).isNotNull()).groupBy(column).count().where("count > 1")
-    return dup.agg(F.count(F.lit(1)).alias("failures"))
+def key_counts(df: DataFrame, column: str) -> DataFrame:
+    """``(test_type, failures)``: NULL keys and distinct keys held by several rows.
+
+    Both come from one count per value, so ``df`` is built once.
+    """
+    counts = df.groupBy(F.col(column).alias("_v")).agg(F.count(F.lit(1)).alias("_n")).agg(
+        F.coalesce(F.sum(F.when(F.col("_v").isNull(), F.col("_n"))), F.lit(0)).alias("not_null"),
+        F.count_if(F.col("_v").isNotNull() & (F.col("_n") > 1)).alias("unique"))
+    return counts.unpivot([], ["not_null", "unique"], "test_type", "failures")
 
 
 def check_relationships(child: DataFrame, fk: str, parent: DataFrame, pk: str,

@@ -135,31 +135,25 @@ def dataset_census(tables: dict[str, DataFrame]) -> DataFrame:
 def quality_report(tables: dict[str, DataFrame], models: dict[str, DataFrame]) -> DataFrame:
     """Failures per declared data test; a failing test is reported, never raised.
 
-    NULL tests run as one aggregate per table; each key test aggregates by
-    key before its anti-join.
+    One count per key serves its NULL and uniqueness tests, so each dimension is built
+    once.  The other NULL tests of a table share one aggregate; relationship tests
+    aggregate by key before their anti-join.
     """
-    not_null = {t: ["id"] for t in MEDIA_TABLES}
-    for t, c in [("viewing_sessions", "user_id"), ("viewing_sessions", "content_id"),
-                 ("ratings", "user_id"), ("ratings", "content_id"),
-                 ("subscription_events", "user_id"), ("episodes", "tv_show_id")]:
-        not_null[t].append(c)
-    model_not_null = {"mart_user_engagement": ["engagement_date", "daily_active_users"],
-                      "mart_content_performance": ["content_id", "watch_time_rank"],
-                      "mart_subscription_analytics": ["user_id", "event_type", "event_date"],
-                      "dim_users": ["user_key"], "dim_content": ["content_key"]}
+    keys = dict.fromkeys(MEDIA_TABLES, "id") | {"dim_users": "user_key", "dim_content": "content_key"}
+    not_null = {"viewing_sessions": ["user_id", "content_id"], "ratings": ["user_id", "content_id"],
+                "subscription_events": ["user_id"], "episodes": ["tv_show_id"],
+                "mart_user_engagement": ["engagement_date", "daily_active_users"],
+                "mart_content_performance": ["content_id", "watch_time_rank"],
+                "mart_subscription_analytics": ["user_id", "event_type", "event_date"]}
     frames = {**tables, **models}
     parts = []
-    for name, cols in list(not_null.items()) + list(model_not_null.items()):
+    for name, column in keys.items():
+        parts.append(Q.key_counts(frames[name], column).select(
+            "test_type", F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), "failures"))
+    for name, cols in not_null.items():
         parts.append(Q.null_counts(frames[name], cols).select(
             F.lit("not_null").alias("test_type"), F.lit(name).alias("table_name"),
             F.col("column").alias("column_name"), "failures"))
-    unique = [(t, tables[t], "id") for t in MEDIA_TABLES] + [
-        ("dim_users", models["dim_users"], "user_key"),
-        ("dim_content", models["dim_content"], "content_key")]
-    for name, df, column in unique:
-        parts.append(Q.duplicate_value_count(df, column).select(
-            F.lit("unique").alias("test_type"), F.lit(name).alias("table_name"),
-            F.lit(column).alias("column_name"), "failures"))
     for c, fk, p, pk in RELATIONSHIPS:
         rel = Q.check_relationships(tables[c], fk, tables[p], pk, c, p)
         parts.append(rel.select(F.lit("relationships").alias("test_type"),
