@@ -138,3 +138,14 @@ def test_quality_of_held_out_texts(spark):
     assert all(got[i].quality_predicted == int(i % 4 > 0) for i in tested)
     assert 0 <= got[900].quality_score == got[901].quality_score <= 1
     assert score_quality(table(spark, rows[:3]), labels.where(F.lit(False))).count() == 3
+
+
+@pytest.mark.parametrize(("keep", "best"), [("largest", max), ("smallest", min)])
+def test_copies_spread_over_many_runs_are_merged_in_rounds(spark, keep, best):
+    """Made-up texts in 70 partitions, so that runs are merged three times."""
+    texts = {i: f"text {i * i % 37}" for i in range(400)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(70, "doc_id")
+    groups = {t: [i for i, u in texts.items() if u == t] for t in texts.values()}
+    found = exact_duplicates(docs, keep).collect()
+    assert len(found) == 400
+    assert all((r.keep_id, r.group_size) == (best(groups[texts[r.doc_id]]), len(groups[texts[r.doc_id]])) for r in found)
