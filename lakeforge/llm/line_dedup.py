@@ -36,10 +36,11 @@ def drop_boilerplate(docs: DataFrame, site: str = "source", ratio: float = 0.02,
     one site; NULL texts stay NULL.  Every row and all other columns stay.
     """
     work = Workspace(docs.sparkSession, "line-dedup")
-    known = boilerplate_lines(docs, site, ratio, min_pages, work).select(
-        F.col("site").alias("_site"), F.col("lines").alias("_lines"))
-    kept = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("_lines", _line_key(x)) | (F.trim(x) == ""))
-    joined = docs.join(known, F.col(site).eqNullSafe(F.col("_site")), "left").withColumn(
-        "_text", F.when(F.col("_lines").isNotNull(), F.array_join(kept, "\n")))
-    text = F.when(F.trim(F.translate("_text", "\n", "")) != "", F.col("_text")).otherwise(F.col("text"))
-    return joined.withColumn("text", text).select(*docs.columns)
+    known = boilerplate_lines(docs, site, ratio, min_pages, work).withColumnRenamed("site", "known_site")
+    kept = F.filter(F.split("row.text", "\n"), lambda x: ~F.array_contains("lines", _line_key(x)) | (F.trim(x) == ""))
+    # The row travels as one column, so its own names can't clash with those added here.
+    joined = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")).join(
+        known, F.col("row").getField(site).eqNullSafe(F.col("known_site")), "left").withColumn(
+        "rest", F.when(F.col("lines").isNotNull(), F.array_join(kept, "\n")))
+    text = F.when(F.trim(F.translate("rest", "\n", "")) != "", F.col("rest")).otherwise(F.col("row.text"))
+    return joined.select(*[(text if c == "text" else F.col("row").getField(c)).alias(c) for c in docs.columns])
