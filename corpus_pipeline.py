@@ -32,19 +32,19 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique ``_row``, since a doc_id can be NULL or repeated.
+    """(doc, row): each row of ``docs`` as one column and a unique number.
 
-    A row is known by its place in its file.  Rows that don't come straight from files are
+    A doc_id can be NULL or repeated, and other columns can have any name.  A row is known by its place in its file.  Rows that don't come straight from files are
     stored first.
     """
     try:
-        placed = docs.select("*", "_metadata.file_path", "_metadata.row_index")
+        placed = docs.select(F.struct(*docs.columns).alias("doc"), "_metadata.file_path", "_metadata.row_index")
     except AnalysisException:
         return with_row_keys(spark, Workspace(spark, "corpus-rows").store(docs, "rows"))
     paths = sorted(r.file_path for r in placed.select("file_path").distinct().collect())
     files = spark.createDataFrame(list(enumerate(paths)), "file long, file_path string")
     return placed.join(F.broadcast(files), "file_path").select(
-        *docs.columns, F.shiftleft("file", 40).bitwiseOR(F.col("row_index")).alias("_row"))
+        "doc", F.shiftleft("file", 40).bitwiseOR(F.col("row_index")).alias("row"))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,20 +53,21 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Documents follow their doc_id; those without one come last.
     """
     rows = with_row_keys(spark, docs)
-    groups = similar_groups(rows.select(F.col("_row").alias("doc_id"), "text"), width=5, percent=80).select(
-        F.col("doc_id").alias("_row"), "component_id")
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"), "_row")
-    first = rows.select("_row", place.alias("place")).join(groups, "_row").groupBy("component_id").agg(
-        F.min("place").alias("place")).select("place._row")
-    return rows.join(first, "_row", "left_semi").select(*docs.columns)
+    groups = similar_groups(rows.select(F.col("row").alias("doc_id"), "doc.text"), width=5, percent=80).select(
+        F.col("doc_id").alias("row"), "component_id")
+    doc_id = F.col("doc.doc_id")
+    place = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), F.xxhash64("doc.text").alias("text"), "row")
+    first = rows.select("row", place.alias("place")).join(groups, "row").groupBy("component_id").agg(
+        F.min("place").alias("place")).select("place.row")
+    return rows.join(first, "row", "left_semi").select("doc.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it, from never to twice."""
     rows = with_row_keys(spark, docs)
-    copies = mix_sources(rows, SOURCE_WEIGHTS, share=1.5, limit=2.0, keys=("_row",)).select("_row", F.col("copies").alias("_copies"))
-    return rows.join(copies.where("_copies > 0"), "_row").withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    copies = mix_sources(rows.select("doc.doc_id", "doc.text", "doc.source", "row"), SOURCE_WEIGHTS, share=1.5, limit=2.0,
+                         keys=("row",)).where("copies > 0").select("row", "copies")
+    return rows.join(copies, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
