@@ -58,10 +58,14 @@ def cleanup_all_days(sessions: DataFrame) -> DataFrame:
     return clean_rows(sessions.where(dated)).unionByName(sessions.where(~dated))
 
 
-def _finished_days(spark: SparkSession, progress: str) -> set:
-    if not path_exists(spark, progress):
-        return set()
-    return {r[0] for r in spark.read.parquet(progress).select("day").distinct().collect()}
+def _finished_days(spark: SparkSession, data: str, progress: str) -> set:
+    """Recorded days, and days committed just before a stop kept them from being recorded."""
+    done = set()
+    if path_exists(spark, progress):
+        done |= {r[0] for r in spark.read.parquet(progress).select("day").distinct().collect()}
+    if path_exists(spark, data):
+        done |= {r[0] for r in spark.read.parquet(data).select(LOAD_DATE).distinct().collect()}
+    return done
 
 
 def media_backfill(spark: SparkSession, sessions: DataFrame, target: str,
@@ -70,14 +74,14 @@ def media_backfill(spark: SparkSession, sessions: DataFrame, target: str,
 
     Days are processed in groups of ``days_per_job``; a group's partitions
     are committed by one job, then its days are appended to the progress
-    table ``<target>/_progress``.  A restart skips recorded days; rows with
+    table ``<target>/_progress``.  A restart skips recorded and committed days; rows with
     no load time are copied once, untouched.  ``stop_after`` stops after
     that many groups (to exercise a restart).  Returns the cleaned table.
     """
     data, progress = f"{target}/data", f"{target}/_progress"
     days = sorted(r[0] for r in sessions.select(load_date().alias("d")).where("d is not null")
                   .distinct().collect())
-    done = _finished_days(spark, progress)
+    done = _finished_days(spark, data, progress)
     todo = [d for d in days if d not in done]
     groups = [todo[i:i + days_per_job] for i in range(0, len(todo), days_per_job)]
     def result() -> DataFrame:

@@ -1,9 +1,11 @@
 import datetime as dt
+import glob
 
 from pyspark.sql import functions as F
 
 from lakeforge.plans.media import loading
 from lakeforge.plans.media.staging import stg_users
+from lakeforge.sources.partitions import write_partitioned
 from lakeforge.sources.tables import read_table
 
 SESSION_SCHEMA = ("id long, user_id long, content_id long, session_start timestamp_ntz, "
@@ -94,3 +96,14 @@ def test_cascade_removes_dependants_level_by_level(spark):
 def test_preview_in_key_order(spark, sf001):
     rows = loading.session_preview_job(spark, sf001).collect()
     assert [r.id for r in rows] == sorted(r.id for r in rows) and len(rows) == 5
+
+
+def test_backfill_keeps_days_committed_before_they_were_recorded(spark, sf0001, scratch):
+    sessions = read_table(spark, sf0001, "viewing_sessions")
+    first = sessions.select(F.min(loading.load_date())).first()[0]
+    day = sessions.where(loading.load_date() == F.lit(first)).withColumn("load_date", F.lit(first))
+    write_partitioned(loading.clean_rows(day), f"{scratch}/data", "load_date")
+    files = set(glob.glob(f"{scratch}/data/load_date={first}/*.parquet"))
+    result = loading.media_backfill(spark, sessions, scratch)
+    assert files and set(glob.glob(f"{scratch}/data/load_date={first}/*.parquet")) == files
+    assert multiset(result) == multiset(loading.cleanup_all_days(sessions))
