@@ -1,4 +1,5 @@
-"""How viewers watch: load peaks, returning viewers, watch time per plan and titles watched together."""
+"""How viewers watch: load peaks, returning viewers, watch time per plan, titles watched together
+and where series lose their viewers."""
 
 from __future__ import annotations
 
@@ -114,6 +115,27 @@ def also_watched_titles(sessions: DataFrame, content: DataFrame, k: int = 10) ->
         F.col("shared").alias("shared_viewers"), "similarity")
 
 
+def series_drop_off(episodes: DataFrame, episode_viewing: DataFrame) -> DataFrame:
+    """Viewers of each episode, how many also saw the next one, and how many saw none after it.
+
+    Episodes of a show follow season, number and id.  A viewer counts once for an episode,
+    whatever the order of watching; unknown episodes are ignored.
+    """
+    order = Window.partitionBy("tv_show_id").orderBy("season_number", "episode_number", "id")
+    numbered = episodes.select("tv_show_id", F.row_number().over(order).alias("position"), F.col("id").alias("episode_id"),
+                               "season_number", "episode_number")
+    seen = episode_viewing.where("duration_watched > 0 and user_id is not null").select("episode_id", "user_id").distinct()
+    following = F.lead("position").over(Window.partitionBy("tv_show_id", "user_id").orderBy("position"))
+    steps = seen.join(numbered.select("tv_show_id", "position", "episode_id"), "episode_id").withColumn("following", following)
+    counts = steps.groupBy("episode_id").agg(
+        F.count(F.lit(1)).alias("viewers"),
+        F.count_if(F.col("following") == F.col("position") + 1).alias("continued_viewers"),
+        F.count_if(F.col("following").isNull()).alias("stopped_viewers"))
+    return numbered.join(counts, "episode_id", "left").select(
+        "tv_show_id", "position", "episode_id", "season_number", "episode_number",
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("viewers", "continued_viewers", "stopped_viewers")])
+
+
 def peak_concurrent_sessions_job(spark, root):
     return peak_concurrent_sessions(read_table(spark, root, "viewing_sessions"))
 
@@ -129,3 +151,7 @@ def watch_time_by_plan_in_force_job(spark, root):
 
 def also_watched_titles_job(spark, root):
     return also_watched_titles(read_table(spark, root, "viewing_sessions"), read_table(spark, root, "content"))
+
+
+def series_drop_off_job(spark, root):
+    return series_drop_off(read_table(spark, root, "episodes"), read_table(spark, root, "episode_viewing"))

@@ -9,7 +9,7 @@ from lakeforge.plans.media import viewing_patterns as patterns
 from lakeforge.plans.sqlfiles import reference_sql
 from tests.oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
-JOBS = ["peak_concurrent_sessions", "viewer_retention", "watch_time_by_plan_in_force", "also_watched_titles"]
+JOBS = ["peak_concurrent_sessions", "viewer_retention", "watch_time_by_plan_in_force", "also_watched_titles", "series_drop_off"]
 
 
 @pytest.mark.parametrize("name", JOBS)
