@@ -9,6 +9,8 @@ finding an id's n-th occurrence each take one step per plane.
 
 from __future__ import annotations
 
+import json
+import struct
 import zlib
 from collections.abc import Iterator
 from hashlib import sha256
@@ -16,12 +18,14 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import regex
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from lakeforge.llm.byte_bpe import read_file
-from lakeforge.llm.units import UnitMemo, per_worker
+from lakeforge.llm.byte_bpe import PATTERN, read_file
+from lakeforge.llm.units import UnitMemo, per_worker, remember
 
 BLOCK = 64  # bytes of a plane between two stored counts
 #: A shard is closed once it holds this many ids; a longer document has a shard of its own.
@@ -34,12 +38,11 @@ _ONES = np.array([bin(i).count("1") for i in range(256)], np.uint8)
 class WaveletMatrix:
     """A sequence of non-negative integers as packed bit planes with rank and select."""
 
-    def __init__(self, length: int, planes: list[np.ndarray]):
+    def __init__(self, length: int, planes: list[np.ndarray], ranks: list[np.ndarray]):
         self.length = length
         self.planes = planes
-        self.before = [np.concatenate(([0], np.cumsum(np.add.reduceat(_ONES[p], np.arange(0, len(p), BLOCK)), dtype=np.int64)))
-                       if len(p) else np.zeros(1, np.int64) for p in planes]
-        self.zeros = [length - int(b[-1]) for b in self.before]
+        self.before = ranks  # ones before each block of a plane, then all of its ones
+        self.zeros = [length - int(b[-1]) for b in ranks]
 
     @classmethod
     def build(cls, values: np.ndarray, bits: int) -> WaveletMatrix:
@@ -47,8 +50,10 @@ class WaveletMatrix:
         for bit in range(bits - 1, -1, -1):
             ones = (values & values.dtype.type(1 << bit)) != 0
             planes.append(np.packbits(ones))
-            values = np.concatenate((values[~ones], values[ones]))
-        return cls(len(values), planes)
+            values = np.concatenate((values.take(np.flatnonzero(~ones)), values.take(np.flatnonzero(ones))))
+        ranks = [np.concatenate(([0], np.cumsum(np.add.reduceat(_ONES[p], np.arange(0, len(p), BLOCK), dtype=np.int64))))
+                 .astype("<u4") if len(p) else np.zeros(1, "<u4") for p in planes]
+        return cls(len(values), planes, ranks)
 
     def values(self) -> np.ndarray:
         """The whole sequence."""
@@ -56,8 +61,8 @@ class WaveletMatrix:
         for bit, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros), strict=True)):
             ones = np.unpackbits(plane, count=self.length).view(bool)
             above = np.empty_like(out)
-            above[~ones] = out[:zeros]
-            above[ones] = out[zeros:] | np.uint32(1 << bit)
+            above[np.flatnonzero(~ones)] = out[:zeros]
+            above[np.flatnonzero(ones)] = out[zeros:] | np.uint32(1 << bit)
             out = above
         return out
 
@@ -96,50 +101,100 @@ class WaveletMatrix:
         start, stop = self._range(value, end)
         return stop - start
 
-    def select(self, value: int, n: int) -> int:
-        """Position of the n-th occurrence of a value, counted from 0."""
-        if not 0 <= n < self.rank(value, self.length):
-            raise IndexError(f"{value} has no occurrence {n}")
-        low, high = 0, self.length - 1
-        while low < high:
-            middle = (low + high) // 2
-            low, high = (low, middle) if self.rank(value, middle + 1) > n else (middle + 1, high)
-        return low
+    def _find_bits(self, plane: int, bit: int, ns: np.ndarray) -> np.ndarray:
+        """Places of the ``ns``-th ones or zeros of a plane, counted from 0."""
+        data, before = self.planes[plane], self.before[plane].astype(np.int64)
+        if not bit:
+            before = np.minimum(np.arange(len(before)) * (8 * BLOCK), self.length) - before
+        out = np.empty(len(ns), np.int64)
+        for start in range(0, len(ns), 4096):
+            some = ns[start: start + 4096]
+            block = np.searchsorted(before, some, side="right") - 1
+            at = np.minimum(block[:, None] * BLOCK + np.arange(BLOCK), len(data) - 1)
+            counts = np.cumsum(np.unpackbits(data[at], axis=1) == bit, axis=1, dtype=np.int16)
+            out[start: start + 4096] = block * (8 * BLOCK) + (counts <= (some - before[block])[:, None]).sum(axis=1)
+        return out
+
+    def select(self, value: int, ns: np.ndarray | None = None) -> np.ndarray:
+        """Positions of the ``ns``-th occurrences of a value, counted from 0; of all by default."""
+        start, stop = self._range(value, self.length) if not value >> len(self.planes) else (0, 0)
+        at = np.arange(start, stop) if ns is None else start + np.asarray(ns, np.int64)
+        if len(at) and not start <= at.min() <= at.max() < stop:
+            raise IndexError(f"{value} occurs {stop - start} times")
+        for k in range(len(self.planes) - 1, -1, -1):
+            bit = value >> (len(self.planes) - 1 - k) & 1
+            at = self._find_bits(k, bit, at - self.zeros[k] if bit else at)
+        return at
+
+
+def _byte_characters() -> dict[int, str]:
+    """The character that stands for each byte in a byte-level vocabulary.
+
+    Bytes that are characters of the alphabet stand for themselves; the others take the
+    alphabet's remaining characters in order.
+    """
+    alphabet = sorted(ByteLevel.alphabet())
+    others = iter(c for c in alphabet if ord(c) > 255)
+    return {b: chr(b) if chr(b) in alphabet else next(others) for b in range(256)}
 
 
 class LibraryEncoder:
-    """Whole-text ids of a byte-level tokenizer file, as the tokenizers library gives them."""
+    """Whole-text ids of a byte-level tokenizer file, as the tokenizers library gives them.
+
+    Words and punctuation are split as the file's pre-tokenizer does it, and each distinct
+    piece goes through the library's model once.
+    """
 
-    def __init__(self, definition: bytes):
+    def __init__(self, definition: bytes, limit: int = 500_000):
+        spec = json.loads(definition)
+        split = spec["pre_tokenizer"] or {}
+        if (split.get("type"), split.get("use_regex", True), split.get("add_prefix_space"), spec["normalizer"]) != (
+                "ByteLevel", True, False, None):
+            raise ValueError("the tokenizer must split texts by the byte-level pattern and change nothing else")
         self.tokenizer = Tokenizer.from_str(definition.decode("utf-8"))
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)  # a token has a character for each byte
-        for token, i in vocabulary.items():
-            self.lengths[i] = len(token)
+        self.model = self.tokenizer.model
+        self.special = tuple(t["content"] for t in spec["added_tokens"])
+        self.largest_id = max(self.tokenizer.get_vocab(with_added_tokens=True).values())
+        self.characters = _byte_characters()
+        self.split = regex.compile(PATTERN).findall
+        self.limit = limit
+        self.pieces: dict[str, bytes] = {}
         self.memo = UnitMemo(self._encode_units)
 
+    def _encode_piece(self, piece: str) -> bytes:
+        tokens = self.model.tokenize(piece.encode("utf-8").decode("latin-1").translate(self.characters))
+        return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+
     def _encode_units(self, units: list[str]) -> list[bytes]:
-        """Units that start with a space stay apart when joined, so they are encoded as one text."""
-        found = {}
-        spaced = [u for u in units if u[:1] == " " and u[1:2].strip()]
-        for start in range(0, len(spaced), 5000):
-            some = spaced[start: start + 5000]
-            ids = np.array(self.tokenizer.encode_batch_fast(["".join(some)], add_special_tokens=False)[0].ids, np.int64)
-            ends = np.cumsum([len(u.encode("utf-8")) for u in some])
-            cuts = (np.searchsorted(np.cumsum(self.lengths[ids]), ends) * 4 + 4).tolist()
-            packed = ids.astype("<u4").tobytes()
-            found.update(zip(some, map(packed.__getitem__, map(slice, [0, *cuts[:-1]], cuts)), strict=True))
-        others = [u for u in units if u not in found]
-        for unit, encoding in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
-            found[unit] = np.array(encoding.ids, "<u4").tobytes()
-        return [found[u] for u in units]
+        known, new, out = self.pieces, {}, []
+        together = "\0".join(units)
+        special = [s for s in self.special if s in together]
+        for unit in units:
+            if special and any(s in unit for s in special):
+                ids = self.tokenizer.encode(unit, add_special_tokens=False).ids
+                out.append(struct.pack(f"<{len(ids)}I", *ids))
+                continue
+            found = []
+            for piece in self.split(unit):
+                value = known.get(piece) or new.get(piece)
+                if value is None:
+                    value = new[piece] = self._encode_piece(piece)
+                found.append(value)
+            out.append(b"".join(found))
+        remember(known, {p: v for p, v in new.items() if len(p) <= 64}, self.limit)
+        return out
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         return self.memo.encode(texts)
 
 
-SHARD_SCHEMA = ("part int, shard int, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
-                "planes array<binary>")
+SHARD_SCHEMA = ("part int, before long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
+                "planes array<binary>, ranks array<binary>")
+
+
+_ARROW = pa.schema([("part", pa.int32()), ("before", pa.int64()), ("n_tokens", pa.int64()),
+                    ("doc_ids", pa.list_(pa.int64())), ("doc_tokens", pa.list_(pa.int64())),
+                    ("planes", pa.list_(pa.binary())), ("ranks", pa.list_(pa.binary()))])
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: int) -> None:
@@ -153,19 +208,19 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
     key = sha256(definition.value).hexdigest()
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = max(end_id, len(LibraryEncoder(definition.value).lengths) - 1).bit_length()
+    bits = max(end_id, LibraryEncoder(definition.value).largest_id).bit_length()
     kind = np.uint16 if bits <= 16 else np.uint32
 
-    def shard(part: int, number: int, ids: list, tokens: list[bytes]) -> pa.RecordBatch:
-        values = np.frombuffer(b"".join(tokens), "<u4").astype(kind)
-        planes = WaveletMatrix.build(values, bits).planes
+    def shard(part: int, before: int, ids: list, tokens: list[bytes]) -> pa.RecordBatch:
+        matrix = WaveletMatrix.build(np.frombuffer(b"".join(tokens), "<u4").astype(kind), bits)
         return pa.RecordBatch.from_pylist([{
-            "part": part, "shard": number, "n_tokens": len(values), "doc_ids": ids,
-            "doc_tokens": [len(t) // 4 for t in tokens], "planes": [p.tobytes() for p in planes]}], schema=arrow)
+            "part": part, "before": before, "n_tokens": matrix.length, "doc_ids": ids,
+            "doc_tokens": [len(t) // 4 for t in tokens], "planes": [p.tobytes() for p in matrix.planes],
+            "ranks": [r.tobytes() for r in matrix.before]}], schema=_ARROW)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = per_worker(("library", key), lambda: LibraryEncoder(definition.value))
-        part, number, held, ids, tokens = 0, 0, 0, [], []
+        part, before, held, ids, tokens = 0, 0, 0, [], []
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 some = batch.slice(start, 500)
@@ -175,19 +230,25 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
                     tokens.append(packed + end_id.to_bytes(4, "little"))
                     held += len(tokens[-1]) // 4
                     if held >= SHARD_TOKENS:
-                        yield shard(part, number, ids, tokens)
-                        number, held, ids, tokens = number + 1, 0, [], []
+                        yield shard(part, before, ids, tokens)
+                        before, held, ids, tokens = before + held, 0, [], []
         if ids:
-            yield shard(part, number, ids, tokens)
+            yield shard(part, before, ids, tokens)
 
-    arrow = pa.schema([("part", pa.int32()), ("shard", pa.int32()), ("n_tokens", pa.int64()),
-                       ("doc_ids", pa.list_(pa.int64())), ("doc_tokens", pa.list_(pa.int64())),
-                       ("planes", pa.list_(pa.binary()))])
     ordered = docs.repartitionByRange(size // TASK_BYTES + 1, "doc_id").sortWithinPartitions("doc_id")
     ordered.withColumn("part", F.spark_partition_id()).mapInArrow(encode, SHARD_SCHEMA).write.option(
         "compression", "zstd").parquet(path)
 
 
+def _matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, WaveletMatrix]]:
+    """Every shard's other columns and its matrix, as stored."""
+    for batch in batches:
+        for at in range(batch.num_rows):
+            row = {name: batch.column(name)[at].as_py() for name in batch.schema.names}
+            yield row, WaveletMatrix(row["n_tokens"], [np.frombuffer(p, np.uint8) for p in row.pop("planes")],
+                                     [np.frombuffer(r, "<u4") for r in row.pop("ranks")])
+
+
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """(doc_id, start, n_tokens, ids_crc32) of every document, from its written ids.
 
@@ -195,25 +256,67 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     ids as little-endian unsigned 32-bit integers.
     """
     shards = spark.read.schema(SHARD_SCHEMA).parquet(path)
-    earlier = Window.partitionBy("part").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = shards.select("part", "shard", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)).alias("inside"))
     totals = {r["part"]: r["n"] for r in shards.groupBy("part").agg(F.sum("n_tokens").alias("n")).collect()}
     parts = sorted(totals)
     first = dict(zip(parts, accumulate((totals[p] for p in parts), initial=0), strict=False))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                part, inside, length, ids, counts, planes = (batch.column(k)[row].as_py() for k in range(6))
-                values = WaveletMatrix(length, [np.frombuffer(p, np.uint8) for p in planes]).values().astype("<u4")
-                ends = np.cumsum(counts)
-                data = memoryview(values.tobytes())
-                sums = [zlib.crc32(data[4 * (e - n): 4 * e]) for e, n in zip(ends.tolist(), counts, strict=True)]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(ids, pa.int64()), pa.array(ends - counts + inside + first[part]),
-                    pa.array(counts, pa.int64()), pa.array(sums, pa.int64())],
-                    names=["doc_id", "start", "n_tokens", "ids_crc32"])
-
-    columns = ["part", "inside", "n_tokens", "doc_ids", "doc_tokens", "planes"]
-    return shards.join(sizes, ["part", "shard"]).select(*columns).mapInArrow(
-        decode, "doc_id long, start long, n_tokens long, ids_crc32 long")
+        for row, matrix in _matrices(batches):
+            counts, ends = row["doc_tokens"], np.cumsum(row["doc_tokens"])
+            data = memoryview(matrix.values().astype("<u4").tobytes())
+            sums = [zlib.crc32(data[4 * (e - n): 4 * e]) for e, n in zip(ends.tolist(), counts, strict=True)]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(row["doc_ids"], pa.int64()), pa.array(ends - counts + row["before"] + first[row["part"]]),
+                pa.array(counts, pa.int64()), pa.array(sums, pa.int64())],
+                names=["doc_id", "start", "n_tokens", "ids_crc32"])
+
+    return shards.mapInArrow(decode, "doc_id long, start long, n_tokens long, ids_crc32 long")
+
+
+def token_frequencies(spark: SparkSession, path: str, token_ids: list[int]) -> DataFrame:
+    """(token_id, occurrences) of each given id in all documents, without unpacking them."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, matrix in _matrices(batches):
+            yield pa.RecordBatch.from_pydict({
+                "token_id": pa.array(token_ids, pa.int64()),
+                "occurrences": pa.array([matrix.rank(t, row["n_tokens"]) for t in token_ids], pa.int64())})
+
+    shards = spark.read.schema(SHARD_SCHEMA).parquet(path).select("n_tokens", "planes", "ranks")
+    return shards.mapInArrow(count, "token_id long, occurrences long").groupBy("token_id").agg(
+        F.sum("occurrences").alias("occurrences"))
+
+
+def find_token(spark: SparkSession, path: str, token_id: int) -> DataFrame:
+    """(doc_id, position) of every occurrence of an id; positions count from 0 in the document."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, matrix in _matrices(batches):
+            at, ends = matrix.select(token_id), np.cumsum(row["doc_tokens"])
+            doc = np.searchsorted(ends, at, side="right")
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": pa.array(row["doc_ids"], pa.int64()).take(pa.array(doc)),
+                "position": pa.array(at - (ends - row["doc_tokens"])[doc], pa.int64())})
+
+    shards = spark.read.schema(SHARD_SCHEMA).parquet(path).select("n_tokens", "doc_ids", "doc_tokens", "planes", "ranks")
+    return shards.mapInArrow(find, "doc_id long, position long")
+
+
+def read_tokens(spark: SparkSession, path: str, doc_id: int, start: int, stop: int) -> DataFrame:
+    """(position, token_id) of the ids from ``start`` to before ``stop`` in one document.
+
+    Only these ids are read out of the document's shard.  Rows that repeat the doc_id each
+    give theirs.
+    """
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, matrix in _matrices(batches):
+            first = 0
+            for found, length in zip(row["doc_ids"], row["doc_tokens"], strict=True):
+                if found == doc_id:
+                    places = range(max(0, start), min(stop, length))
+                    yield pa.RecordBatch.from_pydict({
+                        "position": pa.array(places, pa.int64()),
+                        "token_id": pa.array([matrix.access(first + p) for p in places], pa.int64())})
+                first += length
+
+    shards = spark.read.schema(SHARD_SCHEMA).parquet(path).where(F.array_contains("doc_ids", F.lit(doc_id).cast("long")))
+    return shards.select("n_tokens", "doc_ids", "doc_tokens", "planes", "ranks").mapInArrow(
+        read, "position long, token_id long")

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
-from itertools import islice
 
 _CUT = re.compile(r"(?= \S)")
 
@@ -33,6 +32,15 @@ def cut_units(text: str) -> list[str]:
     return _CUT.split(text)
 
 
+def remember(table: dict, new: dict, limit: int) -> None:
+    """Add entries to a bounded table; a full one keeps the half that it met first."""
+    if len(table) + len(new) > limit:
+        room = max(0, min(limit // 2, limit - len(new)))
+        while len(table) > room:
+            table.popitem()
+    table.update(new)
+
+
 class UnitMemo:
     """Encodes texts through a bounded table of units already encoded.
 
@@ -45,21 +53,23 @@ class UnitMemo:
         self.limit = limit
         self.known: dict[str, bytes] = {}
 
+    def _look_up(self, units: list[str]) -> list[bytes | None]:
+        return list(map(self.known.get, units))
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The values of each text's units, one after another; NULL has none."""
         units = [cut_units(t) if "\0" in t else t.replace(" ", "\0 ").split("\0") for t in (x or "" for x in texts)]
-        missing = {u for u in set().union(*units) if u not in self.known}
+        values = [self._look_up(u) for u in units]
+        missing = {u for us, vs in zip(units, values, strict=True) for u, v in zip(us, vs, strict=True) if v is None}
         runs = {u for u in missing if _space_run(u)}
         if runs:  # several spaces in a row belong together
-            units = [u if runs.isdisjoint(u) else cut_units(t or "") for u, t in zip(units, texts, strict=True)]
-        if runs or len(self.known) + len(missing) > self.limit:
-            if len(self.known) + len(missing) > self.limit:
-                self.known = dict(islice(self.known.items(), max(0, min(self.limit // 2, self.limit - len(missing)))))
-            missing = {u for u in set().union(*units) if u not in self.known}
+            for i, text in enumerate(texts):
+                if not runs.isdisjoint(units[i]):
+                    units[i] = cut_units(text or "")
+                    values[i] = self._look_up(units[i])
+            missing = {u for us, vs in zip(units, values, strict=True) for u, v in zip(us, vs, strict=True) if v is None}
         new = list(missing)
-        self.known.update(zip(new, self.compute(new), strict=True))
-        found = [b"".join(map(self.known.__getitem__, u)) for u in units]
-        for unit in new:
-            if len(unit) > 64 or _space_run(unit):
-                del self.known[unit]
-        return found
+        fresh = dict(zip(new, self.compute(new), strict=True))
+        remember(self.known, {u: v for u, v in fresh.items() if len(u) <= 64 and not _space_run(u)}, self.limit)
+        return [b"".join([fresh[u] if v is None else v for u, v in zip(us, vs, strict=True)])
+                for us, vs in zip(units, values, strict=True)]

@@ -6,12 +6,21 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
 from lakeforge.llm import token_counts
 from lakeforge.llm.byte_bpe import PATTERN, ByteBpe, encode_documents, parse_ranks
-from lakeforge.llm.token_files import WaveletMatrix, read_token_files, write_token_files
+from lakeforge.llm.token_files import (
+    LibraryEncoder,
+    WaveletMatrix,
+    find_token,
+    read_token_files,
+    read_tokens,
+    token_frequencies,
+    write_token_files,
+)
 from lakeforge.llm.vector_dedup import near_duplicates
 
 ODD = [None, "", " ", "  a", "a  b", "a \n b\n  c ", "x\x00 y", " \xa0b", "é" * 300, "a" * 5000, " \t\n", "don't  STOP'll",
@@ -33,6 +42,16 @@ def test_byte_bpe_equals_the_library(tokenizer_dir):
         assert coder.decode(ids) == (text or "").encode()
 
 
+def test_library_encoder_equals_whole_texts(tokenizer_dir):
+    with open(f"{tokenizer_dir}/byte_bpe_50k.json", "rb") as f:
+        definition = f.read()
+    library, coder = Tokenizer.from_str(definition.decode()), LibraryEncoder(definition, limit=50)
+    coder.memo.limit = 100
+    for _ in range(2):
+        for text, ids in zip(texts(), coder.encode(texts()), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids
+
+
 def test_token_counts_equal_the_library(tokenizer_dir, monkeypatch):
     with open(f"{tokenizer_dir}/word_bpe_49k.json", "rb") as f:
         definition = f.read()
@@ -50,8 +69,13 @@ def test_wavelet_matrix_answers_like_a_list():
     for at in (0, 7, 8, 511, 512, 2999):
         assert matrix.access(at) == values[at]
         assert matrix.rank(int(values[at]), at) == (values[:at] == values[at]).sum()
-        assert matrix.select(int(values[at]), int((values[:at] == values[at]).sum())) == at
+        assert matrix.select(int(values[at]), [(values[:at] == values[at]).sum()]).tolist() == [at]
+    for value in range(64):
+        assert matrix.select(value).tolist() == np.flatnonzero(values == value).tolist()
     assert matrix.rank(60, 3000) == 0 and WaveletMatrix.build(values[:0], 6).values().size == 0
+    assert matrix.select(1000).size == 0 and WaveletMatrix.build(values[:0], 6).select(3).size == 0
+    with pytest.raises(IndexError):
+        matrix.select(60, [0])
 
 
 def test_token_files_round_trip(spark, scratch, tokenizer_dir):
@@ -66,6 +90,16 @@ def test_token_files_round_trip(spark, scratch, tokenizer_dir):
         want.append((i, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))))
         start += len(ids)
     assert sorted(tuple(r) for r in read_token_files(spark, f"{scratch}/tokens").collect()) == sorted(want)
+    ids = {i: [*library.encode(text or "", add_special_tokens=False).ids, 2] for i, text, _ in rows}
+    counts = Counter(t for document in ids.values() for t in document)
+    asked = [2, 50256, counts.most_common(2)[1][0], 40_000]
+    assert {r.token_id: r.occurrences for r in token_frequencies(spark, f"{scratch}/tokens", asked).collect()} == {
+        t: counts[t] for t in asked}
+    for token in asked:
+        assert sorted(tuple(r) for r in find_token(spark, f"{scratch}/tokens", token).collect()) == sorted(
+            (i, at) for i, document in ids.items() for at, t in enumerate(document) if t == token)
+    some = read_tokens(spark, f"{scratch}/tokens", 600, 1, 9).orderBy("position").collect()
+    assert [tuple(r) for r in some] == list(enumerate(ids[600]))[1:9]
     write_token_files(docs.limit(0), path, f"{scratch}/none", 2)
     assert read_token_files(spark, f"{scratch}/none").collect() == []
 
