@@ -10,9 +10,10 @@ finding an id's n-th occurrence each take one step per plane.
 from __future__ import annotations
 
 import json
-import struct
 import zlib
-from collections.abc import Iterator
+from array import array
+from codecs import charmap_decode
+from collections.abc import Callable, Iterator
 from hashlib import sha256
 from itertools import accumulate
 
@@ -25,7 +26,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from lakeforge.llm.byte_bpe import PATTERN, read_file
-from lakeforge.llm.units import UnitMemo, per_worker, remember
+from lakeforge.llm.units import per_worker
 
 BLOCK = 64  # bytes of a plane between two stored counts
 #: A shard is closed once it holds this many ids; a longer document has a shard of its own.
@@ -127,7 +128,7 @@ class WaveletMatrix:
         return at
 
 
-def _byte_characters() -> dict[int, str]:
+def _byte_characters() -> str:
     """The character that stands for each byte in a byte-level vocabulary.
 
     Bytes that are characters of the alphabet stand for themselves; the others take the
@@ -135,17 +136,40 @@ def _byte_characters() -> dict[int, str]:
     """
     alphabet = sorted(ByteLevel.alphabet())
     others = iter(c for c in alphabet if ord(c) > 255)
-    return {b: chr(b) if chr(b) in alphabet else next(others) for b in range(256)}
+    return "".join(chr(b) if chr(b) in alphabet else next(others) for b in range(256))
+
+
+class _SpaceRun(Exception):
+    """A space before white space or at the end, whose split depends on what follows."""
+
+
+class _Memo(dict):
+    """Values made on first use; a full table keeps the half that it met first."""
+
+    def __init__(self, make: Callable[[str], bytes], limit: int):
+        super().__init__()
+        self.make = make
+        self.limit = limit
+
+    def __missing__(self, key: str) -> bytes:
+        value = self.make(key)
+        if len(key) <= 64:
+            while len(self) >= self.limit:
+                for _ in range((self.limit + 1) // 2):
+                    self.popitem()
+            self[key] = value
+        return value
 
 
 class LibraryEncoder:
     """Whole-text ids of a byte-level tokenizer file, as the tokenizers library gives them.
 
-    Words and punctuation are split as the file's pre-tokenizer does it, and each distinct
-    piece goes through the library's model once.
+    Each distinct piece of the file's split pattern goes through the library's model once.
+    A space and what follows up to the next one are looked up together; they hold whole
+    pieces unless white space follows the space.
     """
 
-    def __init__(self, definition: bytes, limit: int = 500_000):
+    def __init__(self, definition: bytes, limit: int = 1_000_000):
         spec = json.loads(definition)
         split = spec["pre_tokenizer"] or {}
         if (split.get("type"), split.get("use_regex", True), split.get("add_prefix_space"), spec["normalizer"]) != (
@@ -153,39 +177,37 @@ class LibraryEncoder:
             raise ValueError("the tokenizer must split texts by the byte-level pattern and change nothing else")
         self.tokenizer = Tokenizer.from_str(definition.decode("utf-8"))
         self.model = self.tokenizer.model
-        self.special = tuple(t["content"] for t in spec["added_tokens"])
+        self.special = [t["content"] for t in spec["added_tokens"]]
         self.largest_id = max(self.tokenizer.get_vocab(with_added_tokens=True).values())
         self.characters = _byte_characters()
         self.split = regex.compile(PATTERN).findall
-        self.limit = limit
-        self.pieces: dict[str, bytes] = {}
-        self.memo = UnitMemo(self._encode_units)
+        self.pieces = _Memo(self._encode_piece, (limit + 1) // 2)
+        self.units = _Memo(self._encode_unit, limit)
 
     def _encode_piece(self, piece: str) -> bytes:
-        tokens = self.model.tokenize(piece.encode("utf-8").decode("latin-1").translate(self.characters))
-        return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
-
-    def _encode_units(self, units: list[str]) -> list[bytes]:
-        known, new, out = self.pieces, {}, []
-        together = "\0".join(units)
-        special = [s for s in self.special if s in together]
-        for unit in units:
-            if special and any(s in unit for s in special):
-                ids = self.tokenizer.encode(unit, add_special_tokens=False).ids
-                out.append(struct.pack(f"<{len(ids)}I", *ids))
-                continue
-            found = []
-            for piece in self.split(unit):
-                value = known.get(piece) or new.get(piece)
-                if value is None:
-                    value = new[piece] = self._encode_piece(piece)
-                found.append(value)
-            out.append(b"".join(found))
-        remember(known, {p: v for p, v in new.items() if len(p) <= 64}, self.limit)
-        return out
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        return self.memo.encode(texts)
+        tokens = self.model.tokenize(charmap_decode(piece.encode("utf-8"), "strict", self.characters)[0])
+        return array("I", [t.id for t in tokens]).tobytes()
+
+    def _encode_unit(self, unit: str) -> bytes:
+        word = unit[1:-1] if unit[:1] == " " else unit[:-1]
+        if word.isalpha():  # the last character belongs to the word or stands alone
+            last = unit[-1]
+            return self.pieces[unit] if last.isalpha() else self.pieces[unit[:-1]] + self.pieces[last]
+        if unit[:1] == " " and not unit[1:2].strip():
+            raise _SpaceRun
+        return b"".join(map(self.pieces.__getitem__, self.split(unit)))
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids as little-endian unsigned 32-bit integers; NULL has none."""
+        text = text or ""
+        if any(s in text for s in self.special):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        if "\0" not in text:
+            try:
+                return b"".join(map(self.units.__getitem__, text.replace(" ", "\0 ").split("\0")))
+            except _SpaceRun:
+                pass
+        return b"".join(map(self.pieces.__getitem__, self.split(text)))
 
 
 SHARD_SCHEMA = ("part int, before long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
@@ -222,16 +244,14 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
         coder = per_worker(("library", key), lambda: LibraryEncoder(definition.value))
         part, before, held, ids, tokens = 0, 0, 0, [], []
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                some = batch.slice(start, 500)
-                for doc_id, part, packed in zip(some.column(0).to_pylist(), some.column(2).to_pylist(),
-                                                coder.encode(some.column(1).to_pylist()), strict=True):
-                    ids.append(doc_id)
-                    tokens.append(packed + end_id.to_bytes(4, "little"))
-                    held += len(tokens[-1]) // 4
-                    if held >= SHARD_TOKENS:
-                        yield shard(part, before, ids, tokens)
-                        before, held, ids, tokens = before + held, 0, [], []
+            for at in range(batch.num_rows):
+                doc_id, text, part = (column[at].as_py() for column in batch.columns)
+                ids.append(doc_id)
+                tokens.append(coder.encode(text) + end_id.to_bytes(4, "little"))
+                held += len(tokens[-1]) // 4
+                if held >= SHARD_TOKENS:
+                    yield shard(part, before, ids, tokens)
+                    before, held, ids, tokens = before + held, 0, [], []
         if ids:
             yield shard(part, before, ids, tokens)
 

@@ -45,11 +45,10 @@ def test_byte_bpe_equals_the_library(tokenizer_dir):
 def test_library_encoder_equals_whole_texts(tokenizer_dir):
     with open(f"{tokenizer_dir}/byte_bpe_50k.json", "rb") as f:
         definition = f.read()
-    library, coder = Tokenizer.from_str(definition.decode()), LibraryEncoder(definition, limit=50)
-    coder.memo.limit = 100
+    library, coder = Tokenizer.from_str(definition.decode()), LibraryEncoder(definition, limit=100)
     for _ in range(2):
-        for text, ids in zip(texts(), coder.encode(texts()), strict=True):
-            assert np.frombuffer(ids, "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids
+        for text in texts():
+            assert np.frombuffer(coder.encode(text), "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids
 
 
 def test_token_counts_equal_the_library(tokenizer_dir, monkeypatch):
