@@ -192,8 +192,9 @@ def user_profile_upsert_job(spark, root):
 
 def user_delete_cascade_job(spark, root):
     tables = {t: read_table(spark, root, t) for t in CASCADE_TABLES}
-    after = user_delete_cascade(tables, deleted_user_ids(tables["users"]))
     out = run_dir(spark, "cascade")
+    deleted_user_ids(tables["users"]).write.parquet(f"{out}/deleted")
+    after = user_delete_cascade(tables, spark.read.parquet(f"{out}/deleted"))
     for name, df in after.items():
         df.write.mode("overwrite").parquet(f"{out}/{name}")
     before = labelled_counts({t: tables[t] for t in CASCADE_TABLES}, value="rows_before")
