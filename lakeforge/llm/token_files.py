@@ -58,12 +58,13 @@ class WaveletMatrix:
 
     def values(self) -> np.ndarray:
         """The whole sequence."""
-        out = np.zeros(self.length, np.uint32)
+        kind = np.uint16 if len(self.planes) <= 16 else np.uint32
+        out = np.zeros(self.length, kind)
         for bit, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros), strict=True)):
             ones = np.unpackbits(plane, count=self.length).view(bool)
             above = np.empty_like(out)
             above[np.flatnonzero(~ones)] = out[:zeros]
-            above[np.flatnonzero(ones)] = out[zeros:] | np.uint32(1 << bit)
+            above[np.flatnonzero(ones)] = out[zeros:] | kind(1 << bit)
             out = above
         return out
 
@@ -165,8 +166,8 @@ class LibraryEncoder:
     """Whole-text ids of a byte-level tokenizer file, as the tokenizers library gives them.
 
     Each distinct piece of the file's split pattern goes through the library's model once.
-    A space and what follows up to the next one are looked up together; they hold whole
-    pieces unless white space follows the space.
+    What stands between two spaces is looked up as one word; with the space before it, it
+    holds whole pieces unless it is empty or starts with white space.
     """
 
     def __init__(self, definition: bytes, limit: int = 1_000_000):
@@ -182,32 +183,34 @@ class LibraryEncoder:
         self.characters = _byte_characters()
         self.split = regex.compile(PATTERN).findall
         self.pieces = _Memo(self._encode_piece, (limit + 1) // 2)
-        self.units = _Memo(self._encode_unit, limit)
+        self.words = _Memo(self._encode_word, limit)
 
     def _encode_piece(self, piece: str) -> bytes:
         tokens = self.model.tokenize(charmap_decode(piece.encode("utf-8"), "strict", self.characters)[0])
         return array("I", [t.id for t in tokens]).tobytes()
 
-    def _encode_unit(self, unit: str) -> bytes:
-        word = unit[1:-1] if unit[:1] == " " else unit[:-1]
-        if word.isalpha():  # the last character belongs to the word or stands alone
-            last = unit[-1]
-            return self.pieces[unit] if last.isalpha() else self.pieces[unit[:-1]] + self.pieces[last]
-        if unit[:1] == " " and not unit[1:2].strip():
+    def _encode_pieces(self, text: str) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, self.split(text)))
+
+    def _encode_word(self, word: str) -> bytes:
+        """Ids of a space and the word after it."""
+        if word[:-1].isalpha():  # the last character belongs to the word or stands alone
+            last = word[-1]
+            return self.pieces[" " + word] if last.isalpha() else self.pieces[" " + word[:-1]] + self.pieces[last]
+        if not word[:1].strip():
             raise _SpaceRun
-        return b"".join(map(self.pieces.__getitem__, self.split(unit)))
+        return self._encode_pieces(" " + word)
 
     def encode(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit integers; NULL has none."""
         text = text or ""
         if any(s in text for s in self.special):
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        if "\0" not in text:
-            try:
-                return b"".join(map(self.units.__getitem__, text.replace(" ", "\0 ").split("\0")))
-            except _SpaceRun:
-                pass
-        return b"".join(map(self.pieces.__getitem__, self.split(text)))
+        first, *words = text.split(" ")
+        try:
+            return self._encode_pieces(first) + b"".join(map(self.words.__getitem__, words))
+        except _SpaceRun:
+            return self._encode_pieces(text)
 
 
 SHARD_SCHEMA = ("part int, before long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
