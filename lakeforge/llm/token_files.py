@@ -170,7 +170,7 @@ class LibraryEncoder:
     holds whole pieces unless it is empty or starts with white space.
     """
 
-    def __init__(self, definition: bytes, limit: int = 1_000_000):
+    def __init__(self, definition: bytes, limit: int = 250_000):
         spec = json.loads(definition)
         split = spec["pre_tokenizer"] or {}
         if (split.get("type"), split.get("use_regex", True), split.get("add_prefix_space"), spec["normalizer"]) != (
@@ -182,7 +182,7 @@ class LibraryEncoder:
         self.largest_id = max(self.tokenizer.get_vocab(with_added_tokens=True).values())
         self.characters = _byte_characters()
         self.split = regex.compile(PATTERN).findall
-        self.pieces = _Memo(self._encode_piece, (limit + 1) // 2)
+        self.pieces = _Memo(self._encode_piece, limit)
         self.words = _Memo(self._encode_word, limit)
 
     def _encode_piece(self, piece: str) -> bytes:
