@@ -11,14 +11,14 @@ from __future__ import annotations
 
 import json
 import zlib
-from array import array
 from codecs import charmap_decode
 from collections.abc import Callable, Iterator
 from hashlib import sha256
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,10 @@ BLOCK = 64  # bytes of a plane between two stored counts
 SHARD_TOKENS = 1 << 20
 #: UTF-8 bytes of text that one task writes.
 TASK_BYTES = 16 << 20
+_IDS = pa.list_(pa.uint32())
+_SPACE = r"[\s\x{0B}\x{1C}-\x{1F}\x{85}\p{Z}]"
+#: A space inside or at the end of white space, whose piece depends on what stands around it.
+_UNSAFE_CUT = f"{_SPACE} (?:{_SPACE}|$)"
 _ONES = np.array([bin(i).count("1") for i in range(256)], np.uint8)
 
 
@@ -140,37 +144,49 @@ def _byte_characters() -> str:
     return "".join(chr(b) if chr(b) in alphabet else next(others) for b in range(256))
 
 
-class _SpaceRun(Exception):
-    """A space before white space or at the end, whose split depends on what follows."""
+class _Known:
+    """A column of lists for each string met so far; those of new strings are made together.
 
+    A full table keeps the half that it met first.
+    """
 
-class _Memo(dict):
-    """Values made on first use; a full table keeps the half that it met first."""
-
-    def __init__(self, make: Callable[[str], bytes], limit: int):
-        super().__init__()
+    def __init__(self, make: Callable[[list[str]], pa.ListArray], limit: int):
         self.make = make
         self.limit = limit
-
-    def __missing__(self, key: str) -> bytes:
-        value = self.make(key)
-        if len(key) <= 64:
-            while len(self) >= self.limit:
-                for _ in range((self.limit + 1) // 2):
-                    self.popitem()
-            self[key] = value
-        return value
+        self.keys, self.lists = pa.array([], pa.string()), pa.array([], _IDS)
+
+    def find(self, keys: pa.StringArray) -> tuple[pa.ListArray, np.ndarray]:
+        """Lists, and for each key the place of its own among them."""
+        coded = keys.dictionary_encode()
+        at = pc.index_in(coded.dictionary, value_set=self.keys)
+        new = coded.dictionary.filter(at.is_null())
+        made = self.make(new.to_pylist())
+        places = at.fill_null(-1).to_numpy(zero_copy_only=False).copy()
+        places[places < 0] = len(self.keys) + np.arange(len(new))
+        lists = pa.concat_arrays([self.lists, made])
+        short = pc.less_equal(pc.binary_length(new), 64)
+        self.keys = pa.concat_arrays([self.keys, new.filter(short)])
+        self.lists = pa.concat_arrays([self.lists, made.filter(short)])
+        if len(self.keys) > self.limit:
+            self.keys, self.lists = self.keys[: self.limit // 2], self.lists[: self.limit // 2]
+        return lists, places[coded.indices.to_numpy()]
+
+
+def _join_lists(lists: pa.ListArray, ends: np.ndarray) -> pa.ListArray:
+    """Neighbouring lists as one, up to each of the given ends."""
+    return pa.ListArray.from_arrays(lists.offsets.take(pa.array(np.append(0, ends))), lists.values)
 
 
 class LibraryEncoder:
     """Whole-text ids of a byte-level tokenizer file, as the tokenizers library gives them.
 
-    Each distinct piece of the file's split pattern goes through the library's model once.
-    What stands between two spaces is looked up as one word; with the space before it, it
-    holds whole pieces unless it is empty or starts with white space.
+    Texts are cut before their spaces, and each distinct word of a batch is looked up once.
+    The pieces that the file's split pattern finds in new words go through the library's
+    model.  A cut is safe unless the space has white space before it and none but white
+    space or the end after it; texts with such a space are not cut.
     """
 
-    def __init__(self, definition: bytes, limit: int = 250_000):
+    def __init__(self, definition: bytes, limit: int = 1_000_000):
         spec = json.loads(definition)
         split = spec["pre_tokenizer"] or {}
         if (split.get("type"), split.get("use_regex", True), split.get("add_prefix_space"), spec["normalizer"]) != (
@@ -181,36 +197,41 @@ class LibraryEncoder:
         self.special = [t["content"] for t in spec["added_tokens"]]
         self.largest_id = max(self.tokenizer.get_vocab(with_added_tokens=True).values())
         self.characters = _byte_characters()
-        self.split = regex.compile(PATTERN).findall
-        self.pieces = _Memo(self._encode_piece, limit)
-        self.words = _Memo(self._encode_word, limit)
-
-    def _encode_piece(self, piece: str) -> bytes:
-        tokens = self.model.tokenize(charmap_decode(piece.encode("utf-8"), "strict", self.characters)[0])
-        return array("I", [t.id for t in tokens]).tobytes()
-
-    def _encode_pieces(self, text: str) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, self.split(text)))
-
-    def _encode_word(self, word: str) -> bytes:
-        """Ids of a space and the word after it."""
-        if word[:-1].isalpha():  # the last character belongs to the word or stands alone
-            last = word[-1]
-            return self.pieces[" " + word] if last.isalpha() else self.pieces[" " + word[:-1]] + self.pieces[last]
-        if not word[:1].strip():
-            raise _SpaceRun
-        return self._encode_pieces(" " + word)
+        self.pattern = regex.compile(PATTERN)
+        self.pieces = _Known(lambda pieces: pa.array(list(map(self._encode_piece, pieces)), _IDS), limit)
+        self.words = _Known(lambda words: self._encode_texts([" " + w for w in words]), limit)
+
+    def _has_special(self, text: str) -> bool:
+        return any(s in text for s in self.special)
+
+    def _encode_piece(self, piece: str) -> list[int]:
+        if self._has_special(piece):
+            return self.tokenizer.encode(piece, add_special_tokens=False).ids
+        return [t.id for t in self.model.tokenize(charmap_decode(piece.encode("utf-8"), "strict", self.characters)[0])]
+
+    def _encode_texts(self, texts: list[str]) -> pa.ListArray:
+        """Ids of each text by its pieces; a text with a special string is one piece."""
+        found = [[t] if self._has_special(t) else self.pattern.findall(t) for t in texts]
+        lists, places = self.pieces.find(pa.array(list(chain.from_iterable(found)), pa.string()))
+        return _join_lists(lists.take(pa.array(places)), np.cumsum([len(f) for f in found], dtype=np.int64))
+
+    def encode_batch(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text; NULL has none."""
+        texts = texts.cast(pa.string()).fill_null("")
+        whole = pc.match_substring_regex(texts, _UNSAFE_CUT)
+        for special in self.special:
+            whole = pc.or_(whole, pc.match_substring(texts, special))
+        cut = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+        words, ends = cut.flatten(), cut.offsets.to_numpy()
+        lists, places = self.words.find(words)
+        # no space stands before a text's first word
+        places[ends[:-1]] = len(lists) + np.arange(len(texts))
+        first = self._encode_texts(pc.if_else(whole, texts, words.take(cut.offsets[:-1])).to_pylist())
+        return _join_lists(pa.concat_arrays([lists, first]).take(pa.array(places)), ends[1:])
 
     def encode(self, text: str | None) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers; NULL has none."""
-        text = text or ""
-        if any(s in text for s in self.special):
-            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        first, *words = text.split(" ")
-        try:
-            return self._encode_pieces(first) + b"".join(map(self.words.__getitem__, words))
-        except _SpaceRun:
-            return self._encode_pieces(text)
+        """The ids of one text as little-endian unsigned 32-bit integers."""
+        return self.encode_batch(pa.array([text], pa.string())).flatten().to_numpy().astype("<u4").tobytes()
 
 
 SHARD_SCHEMA = ("part int, before long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
@@ -222,6 +243,14 @@ _ARROW = pa.schema([("part", pa.int32()), ("before", pa.int64()), ("n_tokens", p
                     ("planes", pa.list_(pa.binary())), ("ranks", pa.list_(pa.binary()))])
 
 
+def _bounded(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows with about ``TASK_BYTES`` of text, or one longer text."""
+    sizes = pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False)
+    run = np.cumsum(sizes, dtype=np.int64) // TASK_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), batch.num_rows]
+    return (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:], strict=False) if b > a)
+
+
 def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: int) -> None:
     """Write the ids of every text, each document followed by ``end_id``, to ``path``.
 
@@ -236,22 +265,24 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
     bits = max(end_id, LibraryEncoder(definition.value).largest_id).bit_length()
     kind = np.uint16 if bits <= 16 else np.uint32
 
-    def shard(part: int, before: int, ids: list, tokens: list[bytes]) -> pa.RecordBatch:
-        matrix = WaveletMatrix.build(np.frombuffer(b"".join(tokens), "<u4").astype(kind), bits)
+    def shard(part: int, before: int, ids: list, tokens: list[np.ndarray]) -> pa.RecordBatch:
+        matrix = WaveletMatrix.build(np.concatenate(tokens), bits)
         return pa.RecordBatch.from_pylist([{
             "part": part, "before": before, "n_tokens": matrix.length, "doc_ids": ids,
-            "doc_tokens": [len(t) // 4 for t in tokens], "planes": [p.tobytes() for p in matrix.planes],
+            "doc_tokens": [len(t) for t in tokens], "planes": [p.tobytes() for p in matrix.planes],
             "ranks": [r.tobytes() for r in matrix.before]}], schema=_ARROW)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = per_worker(("library", key), lambda: LibraryEncoder(definition.value))
         part, before, held, ids, tokens = 0, 0, 0, [], []
-        for batch in batches:
-            for at in range(batch.num_rows):
-                doc_id, text, part = (column[at].as_py() for column in batch.columns)
+        for batch in chain.from_iterable(map(_bounded, batches)):
+            part = batch.column("part")[0].as_py()
+            encoded = coder.encode_batch(batch.column("text"))
+            values, ends = encoded.values.to_numpy().astype(kind), encoded.offsets.to_numpy()
+            for doc_id, start, end in zip(batch.column("doc_id").to_pylist(), ends[:-1], ends[1:], strict=True):
                 ids.append(doc_id)
-                tokens.append(coder.encode(text) + end_id.to_bytes(4, "little"))
-                held += len(tokens[-1]) // 4
+                tokens.append(np.append(values[start:end], kind(end_id)))
+                held += len(tokens[-1])
                 if held >= SHARD_TOKENS:
                     yield shard(part, before, ids, tokens)
                     before, held, ids, tokens = before + held, 0, [], []

@@ -6,11 +6,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from lakeforge.llm import token_counts
+from lakeforge.llm import token_counts, token_files
 from lakeforge.llm.byte_bpe import PATTERN, ByteBpe, encode_documents, parse_ranks
 from lakeforge.llm.token_files import (
     LibraryEncoder,
@@ -51,6 +52,36 @@ def test_library_encoder_equals_whole_texts(tokenizer_dir):
             assert np.frombuffer(coder.encode(text), "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids
 
 
+def test_library_encoder_handles_each_piece_of_a_batch_once(tokenizer_dir, monkeypatch):
+    with open(f"{tokenizer_dir}/byte_bpe_50k.json", "rb") as f:
+        definition = f.read()
+    library, coder, seen = Tokenizer.from_str(definition.decode()), LibraryEncoder(definition, limit=10), Counter()
+    encode_piece = coder._encode_piece
+    monkeypatch.setattr(coder, "_encode_piece", lambda piece: seen.update([piece]) or encode_piece(piece))
+    batch = [" ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(200))] * 5
+    got = coder.encode_batch(pa.array(batch)).to_pylist()
+    assert got == [library.encode(t, add_special_tokens=False).ids for t in batch]
+    assert seen[" wordbc"] == 1 and len(seen) == 201 and max(seen.values()) <= 2  # the first word has no space
+
+
+def test_library_encoder_keeps_runs_of_white_space(tokenizer_dir):
+    library, rng = Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json"), random.Random(3)
+    with open(f"{tokenizer_dir}/byte_bpe_50k.json", "rb") as f:
+        coder = LibraryEncoder(f.read())
+    parts = [*"   \n\t\r\x0b\x1c\x85\xa0\u2003\u3000ab1!é\0", "'s", "<|endoftext|>"]
+    batch = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(5000)]
+    assert coder.encode_batch(pa.array(batch)).to_pylist() == [
+        e.ids for e in library.encode_batch(batch, add_special_tokens=False)]
+
+
+def test_batches_are_cut_by_their_text(monkeypatch):
+    monkeypatch.setattr(token_files, "TASK_BYTES", 10)
+    batch = pa.RecordBatch.from_pydict({"text": ["a" * 4, None, "b" * 5, "c" * 50, "", "d"]})
+    runs = [r.column("text").to_pylist() for r in token_files._bounded(batch)]
+    assert runs == [["a" * 4, None, "b" * 5], ["c" * 50, ""], ["d"]]
+    assert list(token_files._bounded(batch.slice(0, 0))) == []
+
+
 def test_token_counts_equal_the_library(tokenizer_dir, monkeypatch):
     with open(f"{tokenizer_dir}/word_bpe_49k.json", "rb") as f:
         definition = f.read()
