@@ -15,6 +15,7 @@ from codecs import charmap_decode
 from collections.abc import Callable, Iterator
 from hashlib import sha256
 from itertools import accumulate, chain
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +31,11 @@ from lakeforge.llm.units import per_worker
 
 BLOCK = 64  # bytes of a plane between two stored counts
 #: A shard is closed once it holds this many ids; a longer document has a shard of its own.
-SHARD_TOKENS = 1 << 20
+SHARD_TOKENS = 1 << 18
 #: UTF-8 bytes of text that one task writes.
 TASK_BYTES = 16 << 20
 _IDS = pa.list_(pa.uint32())
+_token_id = attrgetter("id")
 _SPACE = r"[\s\x{0B}\x{1C}-\x{1F}\x{85}\p{Z}]"
 #: A space inside or at the end of white space, whose piece depends on what stands around it.
 _UNSAFE_CUT = f"{_SPACE} (?:{_SPACE}|$)"
@@ -145,14 +147,16 @@ def _byte_characters() -> str:
 
 
 class _Known:
-    """A column of lists for each string met so far; those of new strings are made together.
+    """A list for each string of earlier batches; those of new strings are made together.
 
-    A full table keeps the half that it met first.
+    A string is kept if a batch holds it ``least`` times.  A full table keeps the half that
+    it met first.
     """
 
-    def __init__(self, make: Callable[[list[str]], pa.ListArray], limit: int):
+    def __init__(self, make: Callable[[list[str]], pa.ListArray], limit: int, least: int):
         self.make = make
         self.limit = limit
+        self.least = least
         self.keys, self.lists = pa.array([], pa.string()), pa.array([], _IDS)
 
     def find(self, keys: pa.StringArray) -> tuple[pa.ListArray, np.ndarray]:
@@ -164,12 +168,14 @@ class _Known:
         places = at.fill_null(-1).to_numpy(zero_copy_only=False).copy()
         places[places < 0] = len(self.keys) + np.arange(len(new))
         lists = pa.concat_arrays([self.lists, made])
-        short = pc.less_equal(pc.binary_length(new), 64)
-        self.keys = pa.concat_arrays([self.keys, new.filter(short)])
-        self.lists = pa.concat_arrays([self.lists, made.filter(short)])
+        places = places[coded.indices.to_numpy()]
+        often = pa.array(np.bincount(places, minlength=len(lists))[len(self.keys):] >= self.least)
+        keep = pc.and_(often, pc.less_equal(pc.binary_length(new), 64))
+        self.keys = pa.concat_arrays([self.keys, new.filter(keep)])
+        self.lists = pa.concat_arrays([self.lists, made.filter(keep)])
         if len(self.keys) > self.limit:
             self.keys, self.lists = self.keys[: self.limit // 2], self.lists[: self.limit // 2]
-        return lists, places[coded.indices.to_numpy()]
+        return lists, places
 
 
 def _join_lists(lists: pa.ListArray, ends: np.ndarray) -> pa.ListArray:
@@ -198,36 +204,40 @@ class LibraryEncoder:
         self.largest_id = max(self.tokenizer.get_vocab(with_added_tokens=True).values())
         self.characters = _byte_characters()
         self.pattern = regex.compile(PATTERN)
-        self.pieces = _Known(lambda pieces: pa.array(list(map(self._encode_piece, pieces)), _IDS), limit)
-        self.words = _Known(lambda words: self._encode_texts([" " + w for w in words]), limit)
-
-    def _has_special(self, text: str) -> bool:
-        return any(s in text for s in self.special)
+        self.pieces = _Known(lambda pieces: pa.array(list(map(self._encode_piece, pieces)), _IDS), limit, least=1)
+        self.words = _Known(self._encode_words, limit, least=2)
 
     def _encode_piece(self, piece: str) -> list[int]:
-        if self._has_special(piece):
-            return self.tokenizer.encode(piece, add_special_tokens=False).ids
-        return [t.id for t in self.model.tokenize(charmap_decode(piece.encode("utf-8"), "strict", self.characters)[0])]
+        return list(map(_token_id, self.model.tokenize(charmap_decode(piece.encode("utf-8"), "strict", self.characters)[0])))
 
-    def _encode_texts(self, texts: list[str]) -> pa.ListArray:
-        """Ids of each text by its pieces; a text with a special string is one piece."""
-        found = [[t] if self._has_special(t) else self.pattern.findall(t) for t in texts]
+    def _encode_pieces(self, found: list[list[str]]) -> pa.ListArray:
+        """Ids of each text, given as its pieces."""
         lists, places = self.pieces.find(pa.array(list(chain.from_iterable(found)), pa.string()))
-        return _join_lists(lists.take(pa.array(places)), np.cumsum([len(f) for f in found], dtype=np.int64))
+        return _join_lists(lists.take(pa.array(places)), np.cumsum(list(map(len, found)), dtype=np.int64))
+
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        """Ids of each word with a space before it."""
+        split = self.pattern.findall
+        return self._encode_pieces([[" " + w] if w.isalpha() else split(" " + w) for w in words])
 
     def encode_batch(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; NULL has none."""
         texts = texts.cast(pa.string()).fill_null("")
-        whole = pc.match_substring_regex(texts, _UNSAFE_CUT)
-        for special in self.special:
-            whole = pc.or_(whole, pc.match_substring(texts, special))
+        special = pa.array(np.zeros(len(texts), bool))
+        for string in self.special:
+            special = pc.or_(special, pc.match_substring(texts, string))
+        whole = pc.or_(special, pc.match_substring_regex(texts, _UNSAFE_CUT))
         cut = pc.split_pattern(pc.if_else(whole, "", texts), " ")
         words, ends = cut.flatten(), cut.offsets.to_numpy()
         lists, places = self.words.find(words)
         # no space stands before a text's first word
+        first = pc.if_else(special, "", pc.if_else(whole, texts, words.take(cut.offsets[:-1])))
+        by_library = [self.tokenizer.encode(t, add_special_tokens=False).ids for t in texts.filter(special).to_pylist()]
         places[ends[:-1]] = len(lists) + np.arange(len(texts))
-        first = self._encode_texts(pc.if_else(whole, texts, words.take(cut.offsets[:-1])).to_pylist())
-        return _join_lists(pa.concat_arrays([lists, first]).take(pa.array(places)), ends[1:])
+        places[ends[:-1][special.to_numpy(zero_copy_only=False)]] = len(lists) + len(texts) + np.arange(len(by_library))
+        lists = pa.concat_arrays([
+            lists, self._encode_pieces(list(map(self.pattern.findall, first.to_pylist()))), pa.array(by_library, _IDS)])
+        return _join_lists(lists.take(pa.array(places)), ends[1:])
 
     def encode(self, text: str | None) -> bytes:
         """The ids of one text as little-endian unsigned 32-bit integers."""
