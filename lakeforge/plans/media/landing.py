daily_landing_load: landing files are read once

Symptom: Each landing file was read three times, once for its good lines and twice for rejected ones, and the loaded rows were read again to count them.
Evidence: On 0.09 GB the two scans for rejected lines read 2.0 million session lines and gave no row.
Fix: The load itself counts its rows and notes which files hold rejected lines; only those files are read again for the text of these lines.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1458 -> 1254 s, shuffle 1.48 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 10.90 -> 5.40 GB, longest task 38 -> 18 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 5791 -> 4307 s, shuffle 8.74 -> 8.74 GB, spill 0.00 -> 0.00 GB, read 64.60 -> 31.42 GB, longest task 78 -> 40 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1422 -> 1137 s, shuffle 1.47 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 10.81 -> 5.36 GB, longest task 36 -> 18 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lakeforge.session import path_exists, run_dir
 from lakeforge.sources.csv_io import (csv_dated_export, csv_scan, csv_tolerant_load,
-                                      matching_files, snapshot_path)
+                                      csv_tolerant_store, matching_files, snapshot_path)
 from lakeforge.sources.partitions import partition_path, partition_reload
 from lakeforge.sources.schemas import JSON_COLUMNS, media_schema
 from lakeforge.sources.tables import MEDIA_TABLES, read_table
@@ -110,14 +110,14 @@ def load_landing_day(spark: SparkSession, root: str, staging: str, day: dt.date
         if not files:
             out.append((name, day, False, 0, 0, 0))
             continue
-        loaded, rejects = csv_tolerant_load(spark, files, media_schema(name), name, load_ts, JSON_COLUMNS.get(name, []))
-        loaded.write.parquet(f"{work}/{name}")
+        loaded_rows, rejects = csv_tolerant_store(spark, files, media_schema(name), name, load_ts,
+                                                  JSON_COLUMNS.get(name, []), f"{work}/{name}")
         partition_reload(rejects, f"{staging}/rejects/{name}", LOAD_DATE, day)
-        new = spark.read.schema(loaded.schema).parquet(f"{work}/{name}")
+        new = spark.read.schema(media_schema(name)).parquet(f"{work}/{name}")
         replaced = staged_table(spark, staging, name).where(F.col(LOAD_DATE) == F.lit(day)).count()
         partition_reload(new, f"{staging}/{name}", LOAD_DATE, day)
         rejected = spark.read.schema(rejects.schema).parquet(partition_path(f"{staging}/rejects/{name}", LOAD_DATE, day)).count()
-        out.append((name, day, True, replaced, new.count(), rejected))
+        out.append((name, day, True, replaced, loaded_rows, rejected))
     return spark.createDataFrame(out, "table_name string, load_date date, loaded boolean, "
                                       "replaced_rows long, loaded_rows long, rejected_rows long")
 

@@ -141,17 +141,26 @@ def _lines_as_read(spark: SparkSession, path: str | list[str], schema: StructTyp
     return read_csv_text(spark, path, StructType([*schema.fields, StructField("_more", StringType())]), corrupt=True)
 
 
-def csv_tolerant_load(spark: SparkSession, path: str | list[str], schema: StructType, table: str,
-                      load_ts, json_columns: list[str] = ()) -> tuple[DataFrame, DataFrame]:
+def csv_tolerant_load(spark: SparkSession, path: str | list[str], schema: StructType, table: str, load_ts,
+                      json_columns: list[str] = (), lines: Observation | None = None) -> tuple[DataFrame, DataFrame]:
     """``(loaded, rejects)`` of a positional load.
 
     A line with the wrong number of fields, or a non-empty field that does
     not convert to its type, goes to ``rejects`` (table_name, file, raw_line)
     with its text as it stands in the file; other lines load with ``_loaded_at`` set to
     ``load_ts``.  JSON text columns keep valid JSON and turn other text into NULL.
+
+    ``lines`` learns from a run of ``loaded`` how many lines load (``loaded``) and which files
+    hold others (``rejecting``).
     """
     raw = read_csv_text(spark, path, schema, corrupt=True)
-    loaded = raw.where(F.col(CORRUPT).isNull() & ~_unconverted(schema)).select(*typed_columns(raw, schema))
+    good = F.col(CORRUPT).isNull() & ~_unconverted(schema)
+    loaded = raw
+    if lines is not None:
+        loaded = raw.withColumns({"_good": good, "_file": F.col("_metadata.file_path")}).observe(
+            lines, F.count_if("_good").alias("loaded"), F.collect_set(F.when(~F.col("_good"), F.col("_file"))).alias("rejecting"))
+        good = F.col("_good")
+    loaded = loaded.where(good).select(*typed_columns(raw, schema))
     for c in json_columns:
         loaded = loaded.withColumn(c, F.when(F.try_parse_json(F.col(c)).isNotNull(), F.col(c)))
     ts = load_ts.isoformat(sep=" ") if hasattr(load_ts, "isoformat") else str(load_ts)
@@ -166,6 +175,19 @@ def csv_tolerant_load(spark: SparkSession, path: str | list[str], schema: Struct
     return loaded, miscounted.unionByName(mistyped)
 
 
+def csv_tolerant_store(spark: SparkSession, path: str | list[str], schema: StructType, table: str, load_ts,
+                       json_columns: list[str], target: str) -> tuple[int, DataFrame]:
+    """Write the loaded rows of a positional load to ``target``; returns their number and the rejects.
+
+    Only files that were seen to hold rejected lines are read again for their text.
+    """
+    lines = Observation()
+    loaded, rejects = csv_tolerant_load(spark, path, schema, table, load_ts, json_columns, lines)
+    loaded.write.mode("overwrite").parquet(target)
+    seen = lines.get
+    return seen["loaded"], rejects.where(F.col("file").isin(seen["rejecting"]))
+
+
 def matching_files(spark: SparkSession, root: str, table: str, day: dt.date, pattern: str) -> list[str]:
     """The files of a table's folder for ``day`` whose path below it matches ``pattern``.
 

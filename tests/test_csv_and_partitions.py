@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeforge.plans.media import landing
-from lakeforge.sources.csv_io import csv_dated_export, csv_scan, csv_tolerant_load
+from lakeforge.sources.csv_io import csv_dated_export, csv_scan, csv_tolerant_load, csv_tolerant_store
 from lakeforge.sources.partitions import partition_count, partition_reload
 from lakeforge.sources.schemas import media_schema
 from lakeforge.sources.tables import read_table
@@ -75,6 +75,28 @@ def test_reject_lines_keep_their_text(spark, scratch):
     assert sorted(r.raw_line for r in rejects.collect()) == sorted(bad)
 
 
+def test_only_files_with_rejected_lines_are_read_again(spark, scratch):
+    """Made-up files, one with a bad number and a short line and a name that paths escape."""
+    schema = StructType.fromDDL("id bigint, day date, _loaded_at timestamp_ntz")
+    os.makedirs(f"{scratch}/in")
+    for name, lines in {"a b_[0]%20é.csv": "x,2024-01-01,\n1,,\n2\n", "good.csv": "3,2024-01-01,\n", "none.csv": ""}.items():
+        with open(f"{scratch}/in/{name}", "w") as f:
+            f.write("id,day,_loaded_at\n" + lines)
+
+    def store(path):
+        count, rejects = csv_tolerant_store(spark, path, schema, "rows", dt.datetime(2024, 7, 1), [], f"{scratch}/out")
+        assert count == spark.read.parquet(f"{scratch}/out").count()
+        found = sorted(r.raw_line for r in rejects.collect())
+        leaves = rejects._jdf.queryExecution().executedPlan().collectLeaves()
+        files = [leaves.apply(i).metrics().apply("numFiles").value() for i in range(leaves.size())
+                 if leaves.apply(i).metrics().contains("numFiles")]
+        return count, found, files
+
+    assert store(f"{scratch}/in") == (2, ["2", "x,2024-01-01,"], [1, 1])
+    assert store(f"{scratch}/in/good.csv") == (1, [], [])
+    assert store(f"{scratch}/in/none.csv") == (0, [], [])
+
+
 def test_json_columns_and_single_quoted_arrays(spark, scratch):
     folder = f"{scratch}/search_queries/{DAY.isoformat()}"
     os.makedirs(folder)
