staging_csv_load: exported files are read once

Symptom: Each exported file was read three times, and the loaded tables and the rejects were read again once per table to count them.
Evidence: For 169,831 exported rows without a bad line, Spark's event log showed 879,827 rows read in 84 stages, the export itself included.
Fix: Loaded rows are counted while they are written, only files seen to hold rejected lines are read again, and all rejects are counted together.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1287 -> 836 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.07 -> 3.56 GB, longest task 41 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5346 -> 2976 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 54.62 -> 21.44 GB, longest task 78 -> 42 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1446 -> 848 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.98 -> 3.53 GB, longest task 47 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.session import path_exists, run_dir
-from lakeforge.sources.csv_io import (csv_dated_export, csv_scan, csv_tolerant_load,
-                                      csv_tolerant_store, matching_files, snapshot_path)
+from lakeforge.sources.csv_io import (csv_dated_export, csv_scan, csv_tolerant_store,
+                                      matching_files, snapshot_path)
 from lakeforge.sources.partitions import partition_path, partition_reload
 from lakeforge.sources.schemas import JSON_COLUMNS, media_schema
 from lakeforge.sources.tables import MEDIA_TABLES, read_table
@@ -50,8 +50,8 @@ def load_snapshot(spark: SparkSession, root: str, target: str, day: dt.date = DE
                   load_ts=LOAD_TS, tables=MEDIA_TABLES) -> DataFrame:
     """Load a day's files into ``<target>/<table>`` and bad lines into ``<target>/_rejects``.
 
-    Returns ``(table_name, loaded_rows, rejected_rows)`` counted from the
-    written tables.
+    Returns ``(table_name, loaded_rows, rejected_rows)``: loaded rows are counted while they
+    are written, rejected ones in the written table.
     """
     out = []
     rejects_path = f"{target}/_rejects"
@@ -59,22 +59,16 @@ def load_snapshot(spark: SparkSession, root: str, target: str, day: dt.date = DE
     for name in tables:
         path = snapshot_path(root, name, day)
         if not path_exists(spark, path):
-            out.append((name, 0, 0))
+            out.append((name, 0))
             continue
-        loaded, rejects = csv_tolerant_load(spark, path, media_schema(name), name, load_ts,
-                                            JSON_COLUMNS.get(name, []))
-        loaded.write.mode("overwrite").parquet(f"{target}/{name}")
+        loaded_rows, rejects = csv_tolerant_store(spark, path, media_schema(name), name, load_ts,
+                                                  JSON_COLUMNS.get(name, []), f"{target}/{name}")
         rejects.write.mode("overwrite" if first else "append").parquet(rejects_path)
         first = False
-        out.append((name, None, None))
-    counts = []
-    rejected = spark.read.parquet(rejects_path) if not first else None
-    for name, n_loaded, n_rejected in out:
-        if n_loaded is None:
-            n_loaded = spark.read.parquet(f"{target}/{name}").count()
-            n_rejected = rejected.where(F.col("table_name") == name).count()
-        counts.append((name, n_loaded, n_rejected))
-    return spark.createDataFrame(counts, "table_name string, loaded_rows long, rejected_rows long")
+        out.append((name, loaded_rows))
+    rejected = {} if first else dict(spark.read.parquet(rejects_path).groupBy("table_name").count().collect())
+    return spark.createDataFrame([(name, n, rejected.get(name, 0)) for name, n in out],
+                                 "table_name string, loaded_rows long, rejected_rows long")
 
 
 def stage_tables(tables: dict[str, DataFrame], staging: str) -> None:

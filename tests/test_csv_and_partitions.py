@@ -97,6 +97,26 @@ def test_only_files_with_rejected_lines_are_read_again(spark, scratch):
     assert store(f"{scratch}/in/none.csv") == (0, [], [])
 
 
+def test_snapshot_load_counts_rows_and_rejects_per_table(spark, scratch, monkeypatch):
+    """Made-up files: two tables with bad lines, one with none, the others missing."""
+    lines = {"ratings": "1,2,3,4,,,,\n1,2\nx,2,3,4,,,,\n", "episode_viewing": "1,2,3,4,,,,,\n", "subscription_events": "short\n"}
+    for name, text in lines.items():
+        os.makedirs(f"{scratch}/in/{name}/{DAY}")
+        with open(f"{scratch}/in/{name}/{DAY}/part.csv", "w") as f:
+            f.write("header\n" + text)
+    counted = []
+    frame = type(spark.range(0))
+    count = frame.count
+    monkeypatch.setattr(frame, "count", lambda df: counted.append(df) or count(df))
+    rows = landing.load_snapshot(spark, f"{scratch}/in", f"{scratch}/out", DAY).collect()
+    assert not counted  # no table is read again for its number of rows
+    found = {r.table_name: (r.loaded_rows, r.rejected_rows) for r in rows}
+    assert len(found) == 8 and {t: n for t, n in found.items() if n != (0, 0)} == {
+        "ratings": (1, 2), "episode_viewing": (1, 0), "subscription_events": (0, 1)}
+    assert spark.read.parquet(f"{scratch}/out/ratings").count() == 1
+    assert sorted(r.raw_line for r in spark.read.parquet(f"{scratch}/out/_rejects").collect()) == ["1,2", "short", "x,2,3,4,,,,"]
+
+
 def test_json_columns_and_single_quoted_arrays(spark, scratch):
     folder = f"{scratch}/search_queries/{DAY.isoformat()}"
     os.makedirs(folder)
